@@ -15,9 +15,14 @@ from pyspark.sql import functions as F
 UNKNOWN = "UNKNOWN"
 
 
+# Unicode white space, as removed by a plain text strip (ASCII controls, no-break spaces, ideographic space).
+WHITE_SPACE = r"[\s\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+STRIP_PATTERN = f"^{WHITE_SPACE}+|{WHITE_SPACE}+$"
+
+
 def strip_text(text: Column) -> Column:
-    """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    """Remove leading and trailing white space, Unicode spaces included."""
+    return F.regexp_replace(text, STRIP_PATTERN, "")
 
 
 def code_lookup(port_codes: DataFrame) -> DataFrame:

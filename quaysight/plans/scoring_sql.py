@@ -7,6 +7,8 @@ runs them in DuckDB and compares them with the Spark output.
 
 from __future__ import annotations
 
+from quaysight.functions.ports import STRIP_PATTERN
+
 ISO_RE = r"^(\d{4}-\d{2}-\d{2})(?:[T ]((?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})?)?$"
 
 
@@ -22,7 +24,7 @@ def iso_sql(col: str) -> str:
 
 
 def strip_sql(col: str) -> str:
-    return f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
+    return f"regexp_replace({col}, '{STRIP_PATTERN}', '', 'g')"
 
 
 PORT_LOOKUPS = """

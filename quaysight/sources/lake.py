@@ -58,6 +58,10 @@ class Lake:
         finally:
             stream.close()
 
+    def path_exists(self, path: str) -> bool:
+        jpath = self._path(path)
+        return bool(self._fs(jpath).exists(jpath))
+
     def exists(self, name: str) -> bool:
         return self._read_text(f"{self.root}/{name}/{MARKER}") is not None
 
