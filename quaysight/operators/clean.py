@@ -81,16 +81,19 @@ def first_ping_per_vessel(clean_pings: DataFrame) -> DataFrame:
     )
 
 
-def dedup_events(events: DataFrame, port_codes: DataFrame) -> DataFrame:
+DEDUP_CARRIED = ("port_congestion", "terminal_code")
+
+
+def dedup_events(events: DataFrame, port_codes: DataFrame, carried: tuple = DEDUP_CARRIED) -> DataFrame:
     """Earliest message per (container, type, fixed five-minute bucket).
 
     Ports are standardized after the reduction, so the port lookup touches only
-    the surviving rows.
+    the surviving rows. `carried` names the payload columns kept besides those
+    that Silver needs; Silver passes none, so the shuffle carries only what it uses.
     """
     parsed = events.select(
         "ingest_seq", "container_id", "event_type", iso_timestamp(F.col("event_time")).alias("event_ts"),
-        "port_id", null_imo(F.col("imo_number")).alias("imo_number"), "trade_lane", "port_congestion",
-        "terminal_code",
+        "port_id", null_imo(F.col("imo_number")).alias("imo_number"), "trade_lane", *carried,
     ).where(F.col("container_id").isNotNull() & F.col("event_type").isNotNull() & F.col("event_ts").isNotNull())
     bucket = F.floor(F.unix_micros("event_ts") / F.lit(BUCKET_SECONDS * 1_000_000))
     kept = (
@@ -100,8 +103,7 @@ def dedup_events(events: DataFrame, port_codes: DataFrame) -> DataFrame:
     )
     std = standardize_ports(kept, port_codes, {"port_id": "port_locode"})
     return std.select(
-        "ingest_seq", "container_id", "event_type", "event_ts", "port_locode", "imo_number", "trade_lane",
-        "port_congestion", "terminal_code",
+        "ingest_seq", "container_id", "event_type", "event_ts", "port_locode", "imo_number", "trade_lane", *carried,
     )
 
 

@@ -32,7 +32,8 @@ def clear_resolved_alerts(spark: SparkSession, base_dir: str, as_of: datetime =
     state = job.tables.alert_log
     obs = Observation("alert_state_in")
     kept = alerts.clear_resolved_alerts(_gold(job, as_of), state.observe(obs, F.count(F.lit(1)).alias("rows")))
-    kept = kept.checkpoint(eager=True) if storage_root(spark) else kept
+    storage_root(spark)
+    kept = kept.checkpoint(eager=True)
     log.info("alerts cleared=%s", obs.get["rows"] - kept.count())
     return kept
 
@@ -59,8 +60,9 @@ def _routed(job: Job, as_of: datetime, state: DataFrame) -> tuple[DataFrame, Dat
 
 def owner_digests(spark: SparkSession, base_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     job = Job(spark, base_dir)
+    storage_root(spark)
     _, routed = _routed(job, as_of, job.tables.alert_log)
-    return alerts.owner_digests(routed)
+    return alerts.owner_digests(routed.checkpoint(eager=True))
 
 
 def update_alert_state(spark: SparkSession, base_dir: str, as_of: datetime = AS_OF) -> DataFrame:

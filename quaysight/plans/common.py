@@ -35,7 +35,7 @@ class Job:
 def silver_frame(t: Tables) -> DataFrame:
     """Silver: latest event per container, its vessel's first clean ping, its current contract."""
     ports = t.port_codes
-    latest = latest_event(dedup_events(t.terminal_events, ports))
+    latest = latest_event(dedup_events(t.terminal_events, ports, carried=()))
     pings = first_ping_per_vessel(clean_ais(t.ais_pings, ports))
     contracts = clean_contracts(t.lease_contracts, ports)
     return merge_silver(join_vessel_position(latest, pings), contracts)

@@ -62,7 +62,7 @@ def gold_scoring_run(spark: SparkSession, base_dir: str, as_of: datetime = AS_OF
 def star_schema(spark: SparkSession, base_dir: str, as_of: datetime = AS_OF, run: int = RUN) -> DataFrame:
     """Write the fact and its five dimensions; return the fact."""
     job = Job(spark, base_dir)
-    gold = gold_frame(job.tables, as_of, run)
+    gold = spark.read.parquet(job.lake.write(gold_frame(job.tables, as_of, run), "gold/containers"))
     fact_path = job.lake.write(star.fact_container_status(gold, as_of, run), "star/fact_container_status")
     fact = spark.read.parquet(fact_path)
     for name, dim in star.dimensions(gold, fact).items():
