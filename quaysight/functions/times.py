@@ -27,18 +27,18 @@ def as_of_literal(as_of: datetime) -> Column:
 def iso_timestamp(text: Column) -> Column:
     """Parse feed time text by the ISO rule; anything else, null or empty gives null.
 
-    The text is trimmed of spaces, checked against ISO_PATTERN, rewritten with an
-    explicit zone and cast; the cast rejects impossible dates such as Feb 30.
+    One regular-expression check per value; the accepted text is then given an
+    explicit zone with plain string operations and cast (the cast rejects
+    impossible dates such as Feb 30).
     """
     s = F.trim(text)
-    date = F.regexp_extract(s, ISO_PATTERN, 1)
-    clock = F.regexp_extract(s, ISO_PATTERN, 2)
-    zone = F.regexp_extract(s, ISO_PATTERN, 3)
-    normalized = F.concat(
-        date,
-        F.lit("T"),
-        F.when(clock == "", F.lit("00:00:00")).otherwise(clock),
-        F.when(zone == "", F.lit("Z")).otherwise(zone),
+    date_only = F.length(s) == 10
+    has_zone = s.endswith(F.lit("Z")) | F.substring(s, -6, 1).isin("+", "-")
+    with_t = F.concat(F.substring(s, 1, 10), F.lit("T"), F.substring(s, 12, 64))
+    normalized = (
+        F.when(date_only, F.concat(s, F.lit("T00:00:00Z")))
+        .when(has_zone, with_t)
+        .otherwise(F.concat(with_t, F.lit("Z")))
     )
     return F.when(s.rlike(ISO_PATTERN), normalized.try_cast("timestamp"))
 
