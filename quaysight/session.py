@@ -45,13 +45,13 @@ def storage_root(spark: SparkSession) -> str:
     Read from the session; when unset (a local run), a fresh folder is created
     and registered so that later calls in the same session agree.
     """
-    root = spark.conf.get(ROOT_CONF, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(ROOT_CONF, None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="quaysight-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set(ROOT_CONF, root)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="quaysight-"))
+        root = sc.getCheckpointDir()
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
