@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 4 << 20  # texts handled at once; a longer text is handled alone
+BLOCK_BYTES = 2 << 20  # texts handled at once; a longer text is handled alone
 PIECE_BYTES = 1 << 20  # bytes hashed at once within a block
 
 SPACE = np.zeros(256, bool)
