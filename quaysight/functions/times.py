@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # an offset +HH:MM / -HH:MM. No offset means UTC.
 ISO_PATTERN = (
     r"^(\d{4}-\d{2}-\d{2})"
-    r"(?:[T ]((?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})?)?$"
+    r"(?:[T ]((?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})?)?\z"
 )
 
 MICROS_PER_DAY = 86_400_000_000

@@ -111,7 +111,7 @@ def merge_vessel_registry(normalized: DataFrame, pings: DataFrame) -> DataFrame:
     return best.select(F.coalesce(F.col("live"), F.col("first")).alias("r")).select("r.*")
 
 
-PORT_STAGES = ("ARRIVED", "DISCHARGING", "IN_FREE_DAYS", "OVERDUE")
+DELIVERED_STAGES = ("ARRIVED", "DISCHARGING", "IN_FREE_DAYS", "OVERDUE", "COMPLETE")
 
 
 def vessel_pools(registry: DataFrame) -> DataFrame:
@@ -129,7 +129,7 @@ def vessel_pools(registry: DataFrame) -> DataFrame:
 
 def assign_vessels(state: DataFrame, registry: DataFrame) -> DataFrame:
     """Keep delivering vessels in port, lock named vessels, hash-assign the rest from the lane pool."""
-    pools = F.broadcast(vessel_pools(registry))
+    pools = vessel_pools(registry)
     sizes = pools.select("pool", "pool_size").distinct()
     stage = F.col("lifecycle_stage")
     named = F.trim(F.coalesce(F.col("vessel_name"), F.lit(""))) != ""
@@ -143,11 +143,13 @@ def assign_vessels(state: DataFrame, registry: DataFrame) -> DataFrame:
     pick = pools.select(F.col("pool").alias("_p_pool"), F.col("slot").alias("_p_slot"), F.col("imo_number").alias("_p_imo"),
                         F.col("vessel_name").alias("_p_name"))
     s = s.join(pick, (s["_pool"] == pick["_p_pool"]) & (s["_slot"] == pick["_p_slot"]), "left")
-    live = F.broadcast(registry.where(F.col("position_source") == "live_ais").select(
-        F.col("imo_number").alias("_r_imo"), F.col("lat").alias("_r_lat"), F.col("lon").alias("_r_lon")))
-    mode = F.when(stage.isin(*PORT_STAGES), "kept").when(named, "locked").otherwise("assigned")
+    live = registry.where(F.col("position_source") == "live_ais").select(
+        F.col("imo_number").alias("_r_imo"), F.col("lat").alias("_r_lat"), F.col("lon").alias("_r_lon"))
+    mode = F.when(stage.isin(*DELIVERED_STAGES), "kept").when(named, "locked").otherwise("assigned")
     s = s.withColumn("assignment", mode)
-    s = s.withColumn("vessel_name", F.when(F.col("assignment") == "assigned", F.col("_p_name")).otherwise(F.col("vessel_name")))
+    delivered_by = F.when(named, F.col("vessel_name")).otherwise(F.coalesce("berthed_vessel", "vessel_name"))
+    s = s.withColumn("vessel_name", F.when(F.col("assignment") == "assigned", F.col("_p_name"))
+                     .when(F.col("assignment") == "kept", delivered_by).otherwise(F.col("vessel_name")))
     s = s.withColumn("imo_number", F.when(F.col("assignment") == "assigned", F.col("_p_imo")).otherwise(F.col("imo_number")))
     s = s.join(live, s["imo_number"] == live["_r_imo"], "left")
     at_sea_live = (stage == "AT_SEA") & F.col("_r_imo").isNotNull() & (F.col("assignment") != "kept")

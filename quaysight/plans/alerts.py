@@ -8,6 +8,7 @@ already alerted and queues nothing.
 
 from __future__ import annotations
 
+import time
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -21,6 +22,7 @@ from quaysight.session import storage_root
 AS_OF = config.DEFAULT_AS_OF
 RUN = config.DEFAULT_RUN
 STATE_TABLE = "alerts/alert_state"
+OUTBOX = "alerts/outbox"
 
 
 def _gold(job: Job, as_of: datetime) -> DataFrame:
@@ -62,23 +64,34 @@ def owner_digests(spark: SparkSession, base_dir: str, as_of: datetime = AS_OF) -
     job = Job(spark, base_dir)
     storage_root(spark)
     _, routed = _routed(job, as_of, job.tables.alert_log)
-    return alerts.owner_digests(routed.checkpoint(eager=True))
+    return spark.read.parquet(job.lake.write(alerts.owner_digests(routed.checkpoint(eager=True)), "alerts/digests"))
 
 
 def update_alert_state(spark: SparkSession, base_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     job = Job(spark, base_dir)
     cleared, routed = _routed(job, as_of, job.tables.alert_log)
-    return alerts.update_alert_state(cleared, routed, as_of)
+    return spark.read.parquet(job.lake.write(alerts.update_alert_state(cleared, routed, as_of), "alerts/updated_log"))
 
 
 def escalation_alert_run(spark: SparkSession, base_dir: str, as_of: datetime = AS_OF, run: int = RUN) -> DataFrame:
-    """Clear, find, route and digest; write the new alert state and the outbox, each as a new version."""
+    """Clear, find, route and digest; queue the digests, then replace the alert state.
+
+    The outbox is only ever added to. A repeated run finds its containers alerted already, queues nothing
+    more and returns the digests that the run has queued.
+    """
     job = Job(spark, base_dir)
     storage_root(spark)
     state = job.lake.read(STATE_TABLE) if job.lake.exists(STATE_TABLE) else job.tables.alert_log
     cleared, routed = _routed(job, as_of, state)
     routed = routed.checkpoint(eager=True)
     digests = alerts.owner_digests(routed)
-    outbox = job.lake.write(digests.withColumn("run_id", F.lit(run)).withColumn("queued_at", F.lit(as_of)), f"alerts/outbox_run={run}")
+    if job.lake.has_partitioned(OUTBOX):
+        queued = job.lake.read_partitioned(OUTBOX).where(F.col("run_id") == run)
+        digests = digests.join(queued.select("owner_email"), "owner_email", "left_anti").select(*digests.columns)
+    columns = digests.columns
+    added = {"queued_at": F.lit(as_of), "run_id": F.lit(run), "attempt": F.lit(time.time_ns())}
+    job.lake.append_partitions(digests.withColumns(added), OUTBOX, ("run_id", "attempt"))
     job.lake.write(alerts.update_alert_state(cleared, routed, as_of), STATE_TABLE)
-    return spark.read.parquet(outbox).drop("run_id", "queued_at")
+    if not job.lake.has_partitioned(OUTBOX):
+        return digests.limit(0)
+    return job.lake.read_partitioned(OUTBOX).where(F.col("run_id") == run).select(*columns)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -15,6 +16,7 @@ from quaysight.session import storage_root
 
 AS_OF = config.DEFAULT_AS_OF
 RUN = config.DEFAULT_RUN
+APPENDED = "history/appended_snapshots"
 
 
 def append_snapshots(spark: SparkSession, base_dir: str, as_of: datetime = AS_OF, run: int = RUN) -> DataFrame:
@@ -22,37 +24,49 @@ def append_snapshots(spark: SparkSession, base_dir: str, as_of: datetime = AS_OF
 
 
 def _retained_with_counts(job: Job, rows: DataFrame, as_of: datetime, appended: int | None = None) -> DataFrame:
-    """Apply retention, write the retained history by date (only dates present are rewritten), log counts."""
+    """Apply retention, log how many rows were appended and pruned and how many containers are tracked."""
     obs_in, obs_out = Observation("history_in"), Observation("history_kept")
     counted = rows.observe(obs_in, F.count(F.lit(1)).alias("rows"))
-    kept = history.retain_history(counted, as_of).observe(obs_out, F.count(F.lit(1)).alias("rows"))
+    kept = history.retain_history(counted, as_of).observe(
+        obs_out, F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("container_id").alias("tracked"))
     storage_root(job.spark)
     kept = kept.checkpoint(eager=True)
-    job.lake.append_partitions(kept.withColumn("snap_date", F.to_date("ts")), "history/retained", ("snap_date",))
-    pruned = obs_in.get["rows"] - obs_out.get["rows"]
-    tracked = kept.agg(F.count_distinct("container_id").alias("n")).first()["n"]
-    log.info("history appended=%s pruned=%s tracked=%s", appended, pruned, tracked)
+    log.info("history appended=%s pruned=%s tracked=%s", appended, obs_in.get["rows"] - obs_out.get["rows"], obs_out.get["tracked"])
     return kept.select(*HISTORY_COLUMNS)
 
 
 def retain_history(spark: SparkSession, base_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The retained history, also written as a new version of the table, by date."""
     job = Job(spark, base_dir)
-    return _retained_with_counts(job, job.tables.container_history, as_of)
+    kept = _retained_with_counts(job, job.tables.container_history, as_of)
+    job.lake.write(kept.withColumn("snap_date", F.to_date("ts")), "history/retained", partition_by=("snap_date",))
+    return kept
+
+
+def appended_history(job: Job) -> DataFrame:
+    """Snapshots that earlier and current runs appended; of a run that was repeated, its last attempt."""
+    rows = job.lake.read_partitioned(APPENDED)
+    last = rows.groupBy("run_id").agg(F.max("attempt").alias("attempt"))
+    return rows.join(last, ["run_id", "attempt"]).select(*HISTORY_COLUMNS)
 
 
 def history_maintenance(spark: SparkSession, base_dir: str, as_of: datetime = AS_OF, run: int = RUN) -> DataFrame:
-    """Append this run's snapshots (replacing any earlier attempt of the run), then apply retention."""
+    """Append this run's snapshots (replacing any earlier attempt of the run), then apply retention.
+
+    Appended rows stay in the history table, partitioned by date, run and attempt; retention is applied to
+    what is read, so no earlier run's rows are ever rewritten.
+    """
     job = Job(spark, base_dir)
     t = job.tables
-    new = history.append_snapshots(gold_frame(t, as_of, run), as_of, run)
     obs = Observation("appended")
-    new = new.observe(obs, F.count(F.lit(1)).alias("rows"))
-    job.lake.append_partitions(new.withColumn("snap_date", F.to_date("ts")).withColumn("run_id", F.col("run")),
-                               "history/container_history", ("snap_date", "run_id"))
-    appended_rows = obs.get["rows"]
-    written = job.lake.read_partitioned("history/container_history").where(F.col("run_id") == run).select(*HISTORY_COLUMNS)
-    combined = t.container_history.where(F.col("run") != run).select(*HISTORY_COLUMNS).unionByName(written)
-    return _retained_with_counts(job, combined, as_of, appended_rows)
+    new = history.append_snapshots(gold_frame(t, as_of, run), as_of, run).observe(obs, F.count(F.lit(1)).alias("rows"))
+    job.lake.append_partitions(
+        new.withColumns({"snap_date": F.to_date("ts"), "run_id": F.col("run"), "attempt": F.lit(time.time_ns())}),
+        APPENDED, ("snap_date", "run_id", "attempt"))
+    written = appended_history(job)
+    runs = written.select("run").distinct()
+    combined = t.container_history.join(runs, "run", "left_anti").select(*HISTORY_COLUMNS).unionByName(written)
+    return _retained_with_counts(job, combined, as_of, obs.get["rows"])
 
 
 def active_journeys(spark: SparkSession, base_dir: str, as_of: datetime = AS_OF) -> DataFrame:

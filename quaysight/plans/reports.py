@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from quaysight import config
 from quaysight.operators import marts, quality
 from quaysight.operators.risk import GOLD_COLUMNS
+from quaysight.sources.tables import table_path
 from quaysight.plans.common import Job, gold_frame
 from quaysight.session import storage_root
 
@@ -136,9 +137,14 @@ def check_relationships(spark: SparkSession, base_dir: str, as_of: datetime = AS
 
 
 def check_feed_contract(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Violating feed rows by rule, also written to a quarantine table."""
+    """Violating feed rows by rule, also written to a quarantine table.
+
+    Raises FeedContractError if a feed's files lack a required column.
+    """
     job = Job(spark, base_dir)
     t = job.tables
+    for feed, table in (("events", "terminal_events"), ("contracts", "lease_contracts"), ("ais", "ais_pings")):
+        quality.require_columns(feed, spark.read.parquet(table_path(base_dir, table)))
     bad = quality.check_feed_contract(t.terminal_events, t.lease_contracts, t.ais_pings)
     path = job.lake.write(bad, "quarantine/feed_contract")
     return spark.read.parquet(path)

@@ -39,10 +39,15 @@ def accrue_penalty(spark: SparkSession, base_dir: str, as_of: datetime = AS_OF)
 
 
 def close_cases(spark: SparkSession, base_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Cases closed at as_of; they leave the written active state and enter the written ledger of closings."""
     t = _tables(spark, base_dir)
+    lake = Job(spark, base_dir).lake
     staged = voyage.accrue_penalty(voyage.scheduled_stage(voyage.active(t.voyage_state), as_of), as_of)
-    return voyage.close_cases(staged, as_of).where(F.col("_closed_now")).select(
+    cases = spark.read.parquet(lake.write(voyage.close_cases(staged, as_of), "closing/cases"))
+    lake.write(cases.where(~F.col("_closed_now")).drop("_closed_now"), "closing/active_state")
+    closed = cases.where(F.col("_closed_now")).select(
         "container_id", "lifecycle_stage", "completed_at", "closure_reason", "penalty_accrued_usd")
+    return spark.read.parquet(lake.write(closed, "closing/ledger"))
 
 
 def estimate_position(spark: SparkSession, base_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -86,7 +91,8 @@ def stage_distribution(spark: SparkSession, base_dir: str, as_of: datetime = AS_
 def upsert_ledger(spark: SparkSession, base_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     t = _tables(spark, base_dir)
     ticked = voyage.tick_snapshot(voyage.tick(t.voyage_state, t.port_codes, as_of))
-    return voyage.upsert_ledger(voyage.ledger_from_state(t.voyage_state), ticked, as_of)
+    ledger = voyage.upsert_ledger(voyage.ledger_from_state(t.voyage_state), ticked, as_of)
+    return spark.read.parquet(Job(spark, base_dir).lake.write(ledger, "ledger/cases"))
 
 
 def resolved_ledger(spark: SparkSession, base_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -111,8 +117,9 @@ def catch_up_times(start: datetime, as_of: datetime) -> list[datetime]:
 def state_catch_up(spark: SparkSession, base_dir: str, as_of: datetime = AS_OF, start: datetime | None = None) -> DataFrame:
     """Replay one tick per missed hour up to as_of; each tick's snapshot is committed before the next.
 
-    A rerun resumes after the last committed tick. Closed containers leave the
-    active set and keep their closing row.
+    Ticks are named by their run time and by what the replay started from, so a
+    rerun resumes after the last hour that both have in common. Closed containers
+    leave the active set and keep their closing row.
     """
     job = Job(spark, base_dir)
     t = job.tables
@@ -123,17 +130,19 @@ def state_catch_up(spark: SparkSession, base_dir: str, as_of: datetime = AS_OF,
     if start.tzinfo is None:
         start = start.replace(tzinfo=config.DEFAULT_AS_OF.tzinfo)
     times = catch_up_times(start, as_of)
-    prefix = f"state/catch_up/{start.strftime('%Y%m%dT%H%M%S')}"
+    source = t.voyage_state.agg(F.count("*"), F.sum(F.xxhash64(*t.voyage_state.columns).cast("decimal(38,0)"))).first()
+    prefix = f"state/catch_up/{start.strftime('%Y%m%dT%H%M%S')}-{source[0]}-{source[1]}"
+    names = [f"{prefix}/tick-{at.strftime('%Y%m%dT%H%M%S')}" for at in times]
     state = state0.select(*voyage.STATE_COLUMNS)
     first = 0
     for i in range(len(times) - 1, -1, -1):
-        if job.lake.exists(f"{prefix}/tick-{i:05d}"):
-            state, first = job.lake.read(f"{prefix}/tick-{i:05d}"), i + 1
+        if job.lake.exists(names[i]):
+            state, first = job.lake.read(names[i]), i + 1
             break
     for i in range(first, len(times)):
         closed_before = state.where(F.col("lifecycle_stage") == "COMPLETE")
         nxt = voyage.tick_snapshot(voyage.tick(state, t.port_codes, times[i])).unionByName(closed_before)
-        path = job.lake.write(nxt, f"{prefix}/tick-{i:05d}")
+        path = job.lake.write(nxt, names[i])
         state = spark.read.parquet(path)
     return state.select(
         "container_id", "lifecycle_stage", "stage_hours_elapsed", "total_hours_elapsed", "penalty_accrued_usd",

@@ -48,6 +48,8 @@ def storage_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = spark.conf.get(ROOT_CONF, None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError(f"set {ROOT_CONF} to a folder that all machines of the cluster share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="quaysight-"))
         root = sc.getCheckpointDir()
     elif not sc.getCheckpointDir():

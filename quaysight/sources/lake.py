@@ -62,6 +62,11 @@ class Lake:
         jpath = self._path(path)
         return bool(self._fs(jpath).exists(jpath))
 
+    def is_folder(self, path: str) -> bool:
+        jpath = self._path(path)
+        fs = self._fs(jpath)
+        return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
     def exists(self, name: str) -> bool:
         return self._read_text(f"{self.root}/{name}/{MARKER}") is not None
 
@@ -106,5 +111,7 @@ class Lake:
         return self.spark.read.option("mergeSchema", "true").parquet(f"{self.root}/{name}")
 
     def has_partitioned(self, name: str) -> bool:
+        """Whether the table has a partition; writing no rows leaves a folder without any."""
         jpath = self._path(f"{self.root}/{name}")
-        return bool(self._fs(jpath).exists(jpath))
+        fs = self._fs(jpath)
+        return bool(fs.exists(jpath)) and any("=" in f.getPath().getName() for f in fs.listStatus(jpath))

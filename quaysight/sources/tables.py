@@ -1,7 +1,7 @@
 """Declared schemas of the input tables and a typed reader.
 
-Every input is read with its declared schema so that a missing or retyped
-column fails at planning time instead of producing silent nulls.
+Every input is read with its declared schema, which spares a look at the files.
+A column that the files lack reads as null; `check_feed_contract` looks for that.
 """
 
 from __future__ import annotations

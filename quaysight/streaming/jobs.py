@@ -20,18 +20,26 @@ from quaysight.functions.times import iso_timestamp
 from quaysight.operators import clean, history
 from quaysight.operators.risk import GOLD_COLUMNS, priority_order
 from quaysight.plans.common import Job, gold_frame
-from quaysight.sources.tables import SCHEMAS
+from quaysight.sources.lake import Lake
+from quaysight.sources.tables import SCHEMAS, table_path
 
 AS_OF = config.DEFAULT_AS_OF
 RUN = config.DEFAULT_RUN
+DEDUP_TABLE = "stream/dedup_events"
 DEDUP_COLUMNS = ("ingest_seq", "container_id", "event_type", "event_ts", "port_locode", "imo_number", "trade_lane",
                  "port_congestion", "terminal_code")
 
 
-def _stream(spark: SparkSession, base_dir: str, table: str, max_files: int = 1) -> DataFrame:
-    """New files of one input table in `base_dir` (its own file, or files that follow its name pattern)."""
-    return (spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", max_files)
-            .option("pathGlobFilter", f"{table}*.parquet").parquet(base_dir))
+def _stream(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
+    """New files of one input table: those of its folder, or single files that follow its name.
+
+    All files that wait are taken in one batch, so rows are never late because of how a table was cut into files.
+    """
+    path = table_path(base_dir, table)
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if Lake(spark, base_dir).is_folder(path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{table}*.parquet").parquet(base_dir)
 
 
 def _run_available(query_builder, checkpoint: str) -> None:
@@ -54,17 +62,10 @@ def _parsed_events(events: DataFrame) -> DataFrame:
     ).where(F.col("container_id").isNotNull() & F.col("event_type").isNotNull() & F.col("event_ts").isNotNull())
 
 
-def stream_dedup_events(spark: SparkSession, base_dir: str, lateness: str = "7 days") -> DataFrame:
-    """Earliest message per (container, type, 5-minute window), emitted once its window is final.
-
-    Windows are epoch-aligned tumbling windows, the same buckets as the batch
-    job. When the input is exhausted, windows still inside the lateness bound
-    are flushed from a bounded batch over that tail, so the final table equals
-    the batch deduplication on timely data.
-    """
-    job = Job(spark, base_dir)
+def _dedup_parts(job: Job, lateness: str) -> tuple[DataFrame, DataFrame]:
+    """Windows that are final, from the stored table, and the current reading of those still open."""
     ports = job.tables.port_codes
-    parsed = _parsed_events(_stream(spark, base_dir, "terminal_events"))
+    parsed = _parsed_events(_stream(job.spark, job.base_dir, "terminal_events"))
     cols = parsed.columns
     windows = (
         parsed.withWatermark("event_ts", lateness)
@@ -76,24 +77,30 @@ def stream_dedup_events(spark: SparkSession, base_dir: str, lateness: str = "7 d
     def finish(df: DataFrame) -> DataFrame:
         return standardize_ports(df, ports, {"port_id": "port_locode"}).select(*DEDUP_COLUMNS)
 
-    name = "stream/dedup_events"
-    _run_available(windows.writeStream.outputMode("append").foreachBatch(_partition_sink(job, name, finish)),
+    _run_available(windows.writeStream.outputMode("append").foreachBatch(_partition_sink(job, DEDUP_TABLE, finish)),
                    f"{job.lake.root}/stream/_checkpoints/dedup_events")
-    emitted = job.lake.read_partitioned(name).where(F.col("batch_id") >= 0)
-    # end of input: flush the windows that the watermark has not closed yet
-    batch = _parsed_events(job.tables.terminal_events)
-    horizon = batch.agg(F.max("event_ts").alias("hi")).select(
-        (F.col("hi") - F.expr(f"INTERVAL {lateness}") - F.expr("INTERVAL 5 MINUTES")).alias("lo"))
-    tail = batch.join(F.broadcast(horizon), F.col("event_ts") >= F.col("lo"), "inner").drop("lo")
     bucket = F.floor(F.unix_micros("event_ts") / F.lit(300_000_000))
-    open_windows = (
-        tail.groupBy("container_id", "event_type", bucket.alias("_b"))
-        .agg(F.min_by(F.struct(*cols), F.struct("event_ts", "ingest_seq")).alias("e"))
-    )
-    seen = emitted.select("container_id", "event_type", F.floor(F.unix_micros("event_ts") / F.lit(300_000_000)).alias("_b"))
-    flush = open_windows.join(seen, ["container_id", "event_type", "_b"], "left_anti").select("e.*")
-    job.lake.append_partitions(finish(flush).withColumn("batch_id", F.lit(-1)), name, ("batch_id",))
-    return job.lake.read_partitioned(name).select(*DEDUP_COLUMNS)
+    batch = _parsed_events(job.tables.terminal_events)
+    latest = batch.agg(F.max("event_ts").alias("hi")).first()["hi"]
+    tail = batch.where(F.col("event_ts") >= F.lit(latest) - F.expr(f"INTERVAL {lateness}") - F.expr("INTERVAL 5 MINUTES"))
+    still_open = tail.groupBy("container_id", "event_type", bucket.alias("_b")).agg(
+        F.min_by(F.struct(*cols), F.struct("event_ts", "ingest_seq")).alias("e"))
+    if not job.lake.has_partitioned(DEDUP_TABLE):
+        return finish(tail.limit(0)), finish(still_open.select("e.*"))
+    final = job.lake.read_partitioned(DEDUP_TABLE).select(*DEDUP_COLUMNS)
+    seen = final.select("container_id", "event_type", bucket.alias("_b"))
+    return final, finish(still_open.join(seen, ["container_id", "event_type", "_b"], "left_anti").select("e.*"))
+
+
+def stream_dedup_events(spark: SparkSession, base_dir: str, lateness: str = "7 days") -> DataFrame:
+    """Earliest message per (container, type, 5-minute window).
+
+    Windows are epoch-aligned tumbling windows, the same buckets as the batch job. A window is stored once,
+    when the lateness bound has passed it, and never revised. The result also shows the windows that are
+    still open as they stand, so on timely data it equals the batch deduplication.
+    """
+    final, still_open = _dedup_parts(Job(spark, base_dir), lateness)
+    return final.unionByName(still_open)
 
 
 # ---------------------------------------------------------------- latest event per container
@@ -116,22 +123,20 @@ def _merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     ])
 
 
-def stream_latest_event(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge each emitted batch of deduplicated messages into a keyed current-event table."""
+def stream_latest_event(spark: SparkSession, base_dir: str, lateness: str = "7 days") -> DataFrame:
+    """Merge final deduplicated messages into a keyed current-event table; open windows are merged on reading."""
     job = Job(spark, base_dir)
-    stream_dedup_events(spark, base_dir)
-    source = f"{job.lake.root}/stream/dedup_events"
-    schema = job.lake.read_partitioned("stream/dedup_events").schema
+    final, still_open = _dedup_parts(job, lateness)
     table = "stream/latest_event"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         current = job.lake.read(table) if job.lake.exists(table) else None
-        merged = _merge_latest(current, batch)
-        job.lake.write(merged, table)
+        job.lake.write(_merge_latest(current, batch), table)
 
-    stream = spark.readStream.schema(schema).parquet(source)
-    _run_available(stream.writeStream.foreachBatch(merge), f"{job.lake.root}/stream/_checkpoints/latest_event")
-    state = job.lake.read(table)
+    if job.lake.has_partitioned(DEDUP_TABLE):
+        stream = spark.readStream.schema(final.schema).parquet(f"{job.lake.root}/{DEDUP_TABLE}")
+        _run_available(stream.writeStream.foreachBatch(merge), f"{job.lake.root}/stream/_checkpoints/latest_event")
+    state = _merge_latest(job.lake.read(table) if job.lake.exists(table) else None, still_open)
     return state.select("container_id", *[F.col(c).getField("v").alias(c) for c in LATEST_FIELDS])
 
 
@@ -178,7 +183,8 @@ def escalation_walker(overdue_days: float, cooldown_days: float, gap_hours: floa
                 open_ = False
             last_us, last_run = us, run
         state.update((open_, last_alert, count, first_alert, last_us, last_run))
-        state.setTimeoutTimestamp(last_us // 1000 + gap_us // 1000)
+        # An episode that is over already still needs a timeout ahead of the watermark.
+        state.setTimeoutTimestamp(max(last_us // 1000 + gap_us // 1000, state.getCurrentWatermarkMs() + 1))
         yield pandas.DataFrame(out, columns=columns)
 
     return walk
