@@ -7,9 +7,9 @@ words are a duplicate span; everything else is kept. A phrase that crosses the e
 looked up itself, so two neighbouring factors never hide a new passage between them.
 
 Most phrases occur once, and finding that out must not cost a shuffle of all phrases. So blocks of
-BLOCK phrases are indexed by anchors first: within every phrase, the run of ANCHOR words with the
+BLOCK words are indexed by anchors first: within every phrase, the run of ANCHOR words with the
 smallest fingerprint. Equal phrases have equal anchors, so a block whose anchors all occur once holds
-no duplicate. Only the phrases of the other blocks enter the dictionary.
+no duplicate. Only phrases with their anchor in one of the other blocks enter the dictionary.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from quaysight.llm.words import blocks, signed, split_words, windows
 
 SPAN = 20
 ANCHOR = 8
-BLOCK = 64
+BLOCK = 32
 KNOWN = "ARRAY<STRUCT<block: INT, single: INT>>"
 
 
@@ -51,31 +51,29 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             .mapInArrow(_factored, "doc_id BIGINT, n_words BIGINT, n_removed BIGINT, kept STRING"))
 
 
-def _block_anchors(words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchors of every block of phrases: fingerprint, text, block number; each place in a block once."""
+def _anchors_of(words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each anchor place once: fingerprint, text, block; and for every phrase the number of its anchor place."""
     runs, at = windows(words.hash, words.first, ANCHOR)
     reach = SPAN - ANCHOR + 1
     n = len(runs) - reach + 1
-    none = np.zeros(0, np.int64)
     if n <= 0:
-        return np.zeros(0, np.uint64), none, none
-    inside = np.flatnonzero(at[:n] + reach - 1 == at[reach - 1:])  # phrases within one text
-    # The smallest run of each phrase, the leftmost of equal ones.
-    least, where = runs[inside].copy(), inside.copy()
-    for k in range(1, reach):
-        other = runs[inside + k]
+        none = np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), none, none, none
+    where = np.flatnonzero(at[:n] + reach - 1 == at[reach - 1:])  # phrases within one text
+    begin, least = where, runs[where]
+    for k in range(1, reach):  # the smallest run of each phrase, the leftmost of equal ones
+        other = runs[begin + k]
         less = other < least
-        least[less], where[less] = other[less], (inside + k)[less]
-    text = words.text_index()[at[inside]]
-    block = (at[inside] - words.first[text]) // BLOCK
-    new = np.ones(len(inside), bool)
-    new[1:] = (where[1:] != where[:-1]) | (text[1:] != text[:-1]) | (block[1:] != block[:-1])
-    return least[new], text[new], block[new]
+        least, where = np.where(less, other, least), np.where(less, begin + k, where)
+    new = np.ones(len(where), bool)
+    new[1:] = where[1:] != where[:-1]
+    text = words.text_index()[at[where[new]]]
+    return least[new], text, (at[where[new]] - words.first[text]) // BLOCK, np.cumsum(new) - 1
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, texts in blocks(batches):
-        anchor, text, block = _block_anchors(split_words(texts))
+        anchor, text, block, _ = _anchors_of(split_words(texts))
         yield pa.RecordBatch.from_arrays(
             [pa.array(signed(anchor)), rows.column("text_key").take(pa.array(text)), pa.array(block, pa.int32())],
             ["anchor", "text_key", "block"])
@@ -85,7 +83,7 @@ def _open_phrases(rows: pa.RecordBatch, words) -> tuple[np.ndarray, np.ndarray,
     """Phrases of blocks with an anchor that occurs elsewhere: fingerprint, first word, text."""
     phrases, at = windows(words.hash, words.first, SPAN)
     text = words.text_index()[at]
-    _, owner, block = _block_anchors(words)
+    _, owner, block, place = _anchors_of(words)
     sizes = np.diff(words.first) // BLOCK + 1
     begin = np.concatenate([[0], np.cumsum(sizes)])
     count = np.bincount(begin[owner] + block, minlength=begin[-1])
@@ -93,7 +91,7 @@ def _open_phrases(rows: pa.RecordBatch, words) -> tuple[np.ndarray, np.ndarray,
     flat = known.flatten()
     holder = np.repeat(np.arange(len(known)), known.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
     np.subtract.at(count, begin[holder] + flat.field("block").to_numpy(), flat.field("single").to_numpy())
-    live = count[begin[text] + (at - words.first[text]) // BLOCK] > 0
+    live = count[begin[owner] + block][place] > 0
     return phrases[live], at[live], text[live]
 
 
