@@ -149,7 +149,7 @@ def find_spans(docs: DataFrame, to: str = "spans") -> DataFrame:
             yield pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.StructArray.from_arrays(
                 [kinds.take(pa.array(flat[:, 1])), pa.array(flat[:, 0], pa.int32()), pa.array(flat[:, 2], pa.int32())],
                 ["kind", "start", "end"]))
-    telling = small(landed(telling_terms(docs), "telling-terms"), 100_000)
+    telling = small(landed(telling_terms(docs), "telling-terms"), entries="terms")
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("text").alias("text_key"))
     return rows.join(telling, "text_key", "left").select(
         *(F.col("row")[c].alias(c) for c in docs.columns if c != to), spans_of("row.text", "terms").alias(to))

@@ -28,7 +28,7 @@ from quaysight.llm.words import blocks, signed, split_words, windows
 SPAN = 20
 ANCHOR = 8
 BLOCK = 32
-KNOWN = "ARRAY<STRUCT<block: INT, single: INT>>"
+KNOWN_ENTRIES = 5_000_000  # blocks, some 170 MB, whose counts may travel to every executor
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
               .groupBy("anchor").agg(F.count("*").alias("n"), F.min("text_key").alias("text_key"), F.min("block").alias("block"))
               .where("n = 1").groupBy("text_key", "block").agg(F.count("*").cast("int").alias("single"))
               .groupBy("text_key").agg(F.collect_list(F.struct("block", "single")).alias("known")))
-    texts = texts.join(small(landed(single, "single-anchors")), "text_key", "left")
+    texts = texts.join(small(landed(single, "single-anchors"), KNOWN_ENTRIES, "known"), "text_key", "left")
     owned = (texts.select("place", "text", "known").mapInArrow(_phrases, "phrase BIGINT, place BIGINT")
              .groupBy("phrase").agg(F.min("place").alias("place"))
              .groupBy("place").agg(F.collect_list("phrase").alias("owned")))

@@ -24,12 +24,14 @@ def landed(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def small(table: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a written table of a few numeric columns for broadcast if it has at most `rows` rows.
+def small(table: DataFrame, rows: int = BROADCAST_ROWS, entries: str | None = None) -> DataFrame:
+    """Mark a written table for broadcast if it has at most `rows` rows of a few values each.
 
-    Its rows are counted first; a larger table is left to a shuffled join, with the same result.
+    For a table with an array column, `entries` names it and its elements are counted instead of rows. A
+    larger table is left to a shuffled join, with the same result.
     """
-    return F.broadcast(table) if table.count() <= rows else table
+    size = table.count() if entries is None else table.agg(F.sum(F.size(entries))).first()[0] or 0
+    return F.broadcast(table) if size <= rows else table
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
