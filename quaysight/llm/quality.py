@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from quaysight.llm.words import Texts, blocks, mix, split_words, texts_of, windows
 
-TRAIN_ROWS = 6_000
-TRAIN_CHARS = 8_000
+TRAIN_ROWS = 4_000
+TRAIN_CHARS = 4_000
 BINS = 1 << 16
 KEEP_AT = 0.5
 MIN_WORDS = 50
@@ -104,11 +104,16 @@ def train(docs: DataFrame, labels: DataFrame) -> Judge:
     good = rows.column("quality").to_numpy().astype(np.float64)
     if not 0 < good.sum() < len(good):
         return Judge(np.zeros(BINS), 0.0, 0.0, 10.0)
-    texts = texts_of(rows.column("text"))
-    bins, owner = _bins(texts)
-    pair, count = np.unique(owner * BINS + bins, return_counts=True)
-    owner, bins = pair // BINS, pair % BINS
-    value = count / np.bincount(owner, count, len(good))[owner] * 30
+    pairs, counts = [], []
+    for k in range(0, len(good), 200):
+        bins, owner = _bins(texts_of(rows.column("text").slice(k, 200)))
+        pair, count = np.unique((owner + k) * BINS + bins, return_counts=True)
+        pairs.append(pair)
+        counts.append(count)
+    owner, bins = np.divmod(np.concatenate(pairs), BINS)
+    share = np.concatenate(counts).astype(np.float64)
+    share /= np.maximum(np.bincount(owner, share, len(good)), 1)[owner]
+    value = share * 30
     fit = np.arange(len(good)) % 5 != 0  # a fifth calibrates
     balance = np.where(good == 1, 0.5 / good.mean(), 0.5 / (1 - good.mean())) * fit
     w, seen, b, b_seen = np.zeros(BINS), np.full(BINS, 1e-4), 0.0, 1e-4
@@ -122,7 +127,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Judge:
         b += 0.3 * error.sum() / np.sqrt(b_seen)
     w *= 30
     held = ~fit if 0 < good[~fit].sum() < (~fit).sum() else fit
-    x, y = (_scores(w, texts) + b)[held], good[held]
+    x, y = (np.bincount(owner, w[bins] * share, len(good)) + b)[held], good[held]
     a = np.array([1.0, 0.0])
     design = np.stack([x, np.ones_like(x)], 1)
     for _ in range(30):  # Platt scaling by Newton steps

@@ -21,10 +21,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaysight.llm.words import PUNCTUATION, Texts, blocks, code_points, hash_ranges, split_words, texts_of
+from quaysight.llm.words import PUNCTUATION, Texts, blocks, code_points, hash_ranges, mix, split_words, texts_of
 
-TRAIN_ROWS = 6_000
-TRAIN_CHARS = 20_000
+TRAIN_ROWS = 4_000
+TRAIN_CHARS = 10_000
 CHAIN = 64  # tokens of one chain; longer texts are several chains
 BINS = 1 << 18
 BEGINNINGS = (4, 5, 6)  # bytes of a word that stand for its stem
@@ -126,9 +126,9 @@ def _token_labels(words, features: np.ndarray, owner: np.ndarray, toxic: np.ndar
     in_toxic = toxic[owner].astype(bool)
     tags = np.zeros(n, bool)
     for column in features:
-        seen = np.unique(np.stack([column, around, in_toxic.astype(np.uint64)]), axis=1)
-        value, at = np.unique(seen[0], return_inverse=True)
-        bad = np.bincount(at, weights=seen[2], minlength=len(value))
+        _, once = np.unique(mix(column ^ mix(around + in_toxic.astype(np.uint64))), return_index=True)
+        value, at = np.unique(column[once], return_inverse=True)
+        bad = np.bincount(at, weights=in_toxic[once], minlength=len(value))
         good = np.bincount(at, minlength=len(value)) - bad
         # Toxic texts also hold plain words: a toxic one must be all but absent elsewhere, and too frequent for chance.
         often = bad >= MIN_SURROUNDINGS
