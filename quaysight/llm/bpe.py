@@ -23,6 +23,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quaysight.llm.store import text_batches
 from quaysight.llm.words import blocks
 
 SPLIT = regex.compile(
@@ -32,7 +33,7 @@ SPLIT = regex.compile(
 LATIN_SPLIT = re.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-zªµºÀ-ÖØ-öø-ÿ]+| ?[0-9²³¹¼-¾]+"
     r"| ?[^\t-\r \x85\xa0A-Za-zªµºÀ-ÖØ-öø-ÿ0-9²³¹¼-¾]+|[\t-\r \x85\xa0]+(?![^\t-\r \x85\xa0])|[\t-\r \x85\xa0]+")
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 NONE = np.iinfo(np.int64).max
 
 
@@ -166,6 +167,7 @@ def _gather(values: np.ndarray, at: np.ndarray, code: np.ndarray) -> tuple[np.nd
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", to: str = "token_ids") -> DataFrame:
     """Add column `to` with the token ids of column `text`."""
+    text_batches(docs.sparkSession)
     @F.arrow_udf("binary")
     def ids_of(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _Encoder(vocabulary)
@@ -180,6 +182,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", to: str
 
 def decode(docs: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", to: str = "decoded") -> DataFrame:
     """Add column `to` with the text of the token ids in column `ids`; broken UTF-8 becomes U+FFFD."""
+    text_batches(docs.sparkSession)
     @F.arrow_udf("string")
     def text_of(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaysight.llm.store import landed, no_rows, small
+from quaysight.llm.store import landed, no_rows, small, text_batches
 from quaysight.llm.words import PUNCTUATION, blocks, code_points, signed, split_words, texts_of, windows
 
 SEED = 3
@@ -75,6 +75,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = THRESHO
     Returns doc_id, text_key (xxhash64 of the text), item_id, score, and where the passage lies in code
     points. Repeated rows of either table give repeated rows; other columns are ignored.
     """
+    text_batches(docs.sparkSession)
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     items = benchmark.where("length(text) > 0").select("item_id", "text")
     parts = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // PART_CHARS)

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quaysight.llm.store import text_batches
 from quaysight.llm.words import Texts, blocks, mix, split_words, texts_of, windows
 
 TRAIN_ROWS = 4_000
@@ -141,6 +142,7 @@ def assess(docs: DataFrame, judge: Judge, text: str = "text", to: str = "quality
 
     Null texts are measured as empty ones, which have no words and the score of the intercept.
     """
+    text_batches(docs.sparkSession)
     kind = "struct<" + ", ".join(f"{m}: bigint" for m in MEASURES) + ", score: double>"
 
     @F.arrow_udf(kind)

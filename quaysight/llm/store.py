@@ -16,9 +16,17 @@ from quaysight.session import storage_root
 BROADCAST_ROWS = 400_000
 
 
+def text_batches(spark: SparkSession, rows: int = 1_000) -> None:
+    """Pass fewer rows at once to Python: texts are far longer than the values that Spark's default is meant for."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= rows:
+        spark.conf.set(setting, rows)
+
+
 def landed(df: DataFrame, name: str) -> DataFrame:
     """Write `df` to a new folder under the shared storage and return the written table."""
     spark = df.sparkSession
+    text_batches(spark)
     path = f"{storage_root(spark)}/corpus/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

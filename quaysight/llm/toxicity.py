@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quaysight.llm.store import text_batches
 from quaysight.llm.words import PUNCTUATION, Texts, blocks, code_points, hash_ranges, mix, split_words, texts_of
 
 TRAIN_ROWS = 4_000
@@ -74,6 +75,7 @@ def score(docs: DataFrame, field: Field, text: str = "text", to: str = "toxicity
     The score lies between 0 and 1; spans are the toxic runs of words in code points, end exclusive.
     Null and empty texts have no spans and the score of a text without toxic words.
     """
+    text_batches(docs.sparkSession)
     spans = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
     @F.arrow_udf("score double, spans array<struct<start: int, end: int>>")
