@@ -149,28 +149,33 @@ def find_spans(docs: DataFrame, to: str = "spans") -> DataFrame:
             yield pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.StructArray.from_arrays(
                 [kinds.take(pa.array(flat[:, 1])), pa.array(flat[:, 0], pa.int32()), pa.array(flat[:, 2], pa.int32())],
                 ["kind", "start", "end"]))
-    telling = small(landed(telling_terms(docs), "telling-terms"), entries="terms")
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("text").alias("text_key"))
-    return rows.join(telling, "text_key", "left").select(
-        *(F.col("row")[c].alias(c) for c in docs.columns if c != to), spans_of("row.text", "terms").alias(to))
+    return _with_telling_terms(docs, to, spans_of)
 
 
-def mask(docs: DataFrame, spans: str = "spans") -> DataFrame:
-    """Replace each span of `text` by its kind in brackets; terms to remove leave nothing."""
+def mask(docs: DataFrame) -> DataFrame:
+    """Replace all that find_spans finds in `text` by its kind in brackets; terms to remove leave nothing."""
     @F.arrow_udf("string")
     def masked(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, found in columns:
-            yield pa.array([_masked(t, own) if own else t for t, own in zip(texts.to_pylist(), found.to_pylist())], pa.string())
-    return docs.withColumn("text", masked("text", spans)).drop(spans)
+        for texts, terms in columns:
+            yield pa.array([_masked(t, _all_spans(t, own)) if t else t for t, own in zip(texts.to_pylist(), terms.to_pylist())], pa.string())
+    return _with_telling_terms(docs, "text", masked).select(*docs.columns)
+
+
+def _with_telling_terms(docs: DataFrame, to: str, function) -> DataFrame:
+    """Set column `to` to function(text, the text's telling terms)."""
+    telling = small(landed(telling_terms(docs), "telling-terms"), entries="terms")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("text").alias("text_key"))
+    return rows.join(telling, "text_key", "left").select(
+        *(F.col("row")[c].alias(c) for c in docs.columns if c != to), function("row.text", "terms").alias(to))
 
 
-def _masked(text: str, spans: list[dict]) -> str:
+def _masked(text: str, spans: list[tuple[int, int, int]]) -> str:
     out, last = [], 0
-    for s in spans:
-        if s["start"] >= last:
-            out.append(text[last:s["start"]])
-            word = text[s["start"]:s["end"]]
-            kind = s["kind"] if s["kind"] != "hint" else "number" if word.isdigit() else "name" if word[0].isupper() else "word"
-            out.append("" if kind == "term" else f"[{kind.upper()}]")
-        last = max(last, s["end"])
+    for start, kind, end in spans:
+        if start >= last:
+            out.append(text[last:start])
+            word = text[start:end]
+            hint = "number" if word.isdigit() else "name" if word[0].isupper() else "word"
+            out.append("" if kind == len(KINDS) else f"[{(*KINDS, '', hint)[kind].upper()}]")
+        last = max(last, end)
     return "".join(out) + text[last:]

@@ -15,8 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20  # texts handled at once; a longer text is handled alone
-PIECE_BYTES = 1 << 20  # bytes hashed at once within a block
+BLOCK_BYTES = 1 << 20  # texts handled at once; a longer text is handled alone
+PIECE_BYTES = 1 << 18  # bytes hashed at once within a block
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -85,6 +85,8 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
             o = texts.offsets[start:end + 1]
             yield batch.slice(start, end - start), Texts(texts.data[o[0]:o[-1]], o - o[0])
             start = end
+        del batch, texts
+        pa.default_memory_pool().release_unused()  # workers live on between tasks, and several share a machine
 
 
 @dataclass

@@ -50,5 +50,5 @@ def test_terms_that_tell_an_entity(spark):
         text = rows[i][1]
         assert [(s.kind, text[s.start:s.end]) for s in found[i].spans] == [("term", "Quillon"), ("email", "ann@example.com")]
     assert all(not found[i].spans for i in [*range(20, 60), 100, 101]) and len(found[102].spans) == 2
-    masked = {x.doc_id: x.text for x in pii.mask(pii.find_spans(docs)).collect()}
+    masked = {x.doc_id: x.text for x in pii.mask(docs).collect()}
     assert masked[102] == "mail [EMAIL] twice [EMAIL]" and masked[100] is None and "Quillon" not in masked[0]
