@@ -59,17 +59,22 @@ def priority_score(status: Column, stage: Column, dtl: Column, eta_days: Column)
     )
 
 
-def projected_exposure(stage: Column, dtl: Column, burn: Column, rate: Column, horizon: int | None = None) -> Column:
-    """Demurrage exposure over the next `horizon` days."""
-    h = F.lit(horizon if horizon is not None else SETTINGS.risk.horizon_days).cast(DAYS)
+def exposure_amount(stage: Column, dtl: Column, burn: Column, rate: Column, horizon: int) -> Column:
+    """Demurrage exposure over the next `horizon` days, unrounded."""
+    h = F.lit(horizon).cast(DAYS)
     zero = F.lit(0).cast(DAYS)
     chargeable_days = F.greatest(h - F.greatest(zero, dtl), zero)
-    amount = (
+    return (
         F.when(stage == "OVERDUE", burn + h * rate)
         .when(stage.isin(*config.EXPOSED_STAGES), F.when(dtl.isNull(), zero).otherwise(chargeable_days * rate))
         .otherwise(zero)
     )
-    return F.round(amount, 2).cast(MONEY)
+
+
+def projected_exposure(stage: Column, dtl: Column, burn: Column, rate: Column, horizon: int | None = None) -> Column:
+    """Demurrage exposure over the next `horizon` days in dollars and cents."""
+    days = horizon if horizon is not None else SETTINGS.risk.horizon_days
+    return F.round(exposure_amount(stage, dtl, burn, rate, days), 2).cast(MONEY)
 
 
 def imputed_eta(eta: Column, lane: Column, clock: Column) -> Column:

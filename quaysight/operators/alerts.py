@@ -23,13 +23,14 @@ DUE_COLUMNS = (
 STATE_COLUMNS = ("container_id", "first_alert_at", "escalation_count", "last_alert_at", "owner_email")
 
 
-def _overdue(gold: DataFrame) -> DataFrame:
+def overdue(gold: DataFrame) -> DataFrame:
+    """Containers past their last free day for so long that an owner has to act."""
     return gold.where(F.col("days_to_lfd") <= -SETTINGS.alerts.overdue_days)
 
 
 def clear_resolved_alerts(gold: DataFrame, alert_state: DataFrame) -> DataFrame:
     """Keep state only for containers still in Gold and still escalation-overdue."""
-    keep = _overdue(gold).select(F.col("container_id").alias("_keep_id"))
+    keep = overdue(gold).select(F.col("container_id").alias("_keep_id"))
     return alert_state.join(keep, alert_state["container_id"] == keep["_keep_id"], "left_semi")
 
 
@@ -40,7 +41,7 @@ def escalations_due(gold: DataFrame, state: DataFrame, as_of: datetime) -> DataF
         F.col("container_id").alias("_s_id"), F.col("escalation_count").alias("_s_count"),
         iso_timestamp(F.col("last_alert_at")).alias("_s_last"),
     )
-    g = _overdue(gold)
+    g = overdue(gold)
     joined = g.join(s, g["container_id"] == s["_s_id"], "left")
     cooldown = F.lit(int(SETTINGS.alerts.cooldown_days * MICROS_PER_DAY))
     due = F.col("_s_id").isNull() | F.col("_s_last").isNull() | (micros_between(clock, F.col("_s_last")) >= cooldown)

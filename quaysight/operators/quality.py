@@ -1,15 +1,14 @@
 """Data tests on the staging view and marts, and the raw feed contract.
 
-Each check is a single grouped pass over its model. Failing-row samples are
-taken with a global limit (at most ten ids per check), never by collecting all
-failing ids.
+Required columns are counted in one pass per model, other checks in a grouped pass
+each. At most ten failing ids per check are collected, never all of them.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaysight import config
@@ -41,19 +40,23 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def check_not_null(models: dict[str, DataFrame], checks=NOT_NULL_CHECKS) -> DataFrame:
+    """Rows with a null per required column, and up to ten of their container ids: one pass per model."""
     rows = []
-    for model, column in checks:
-        df = models[model]
-        failing = df.where(F.col(column).isNull())
-        count = failing.agg(F.count(F.lit(1)).alias("failing_rows"))
-        if "container_id" in df.columns and model in ("stg", "status"):
-            sample = failing.select("container_id").limit(10).agg(F.collect_list("container_id").alias("sample_ids"))
+    for model in dict.fromkeys(m for m, _ in checks):
+        df, columns = models[model], [c for m, c in checks if m == model]
+        counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
+        listed = counts.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("failing_rows")) for c in columns])))
+        if "container_id" in df.columns:
+            empty = F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns])
+            ids = df.select(F.explode(F.array_compact(empty)).alias("column_name"), "container_id").where(F.col("container_id").isNotNull())
+            first = Window.partitionBy("column_name").orderBy("container_id")
+            samples = ids.withColumn("n", F.row_number().over(first)).where(F.col("n") <= 10).groupBy("column_name").agg(
+                F.collect_list("container_id").alias("sample_ids"))
+            listed = listed.join(samples, "column_name", "left")
         else:
-            sample = count.select(F.array().cast("array<string>").alias("sample_ids"))
-        row = count.withColumn("_k", F.lit(1)).join(sample.withColumn("_k", F.lit(1)), "_k").select(
-            F.lit(model).alias("model"), F.lit(column).alias("column_name"), "failing_rows", "sample_ids"
-        )
-        rows.append(row)
+            listed = listed.withColumn("sample_ids", F.lit(None).cast("array<string>"))
+        rows.append(listed.select(F.lit(model).alias("model"), "column_name", "failing_rows",
+                                  F.coalesce("sample_ids", F.array().cast("array<string>")).alias("sample_ids")))
     return _union(rows)
 
 

@@ -29,6 +29,12 @@ def _gold(job: Job, as_of: datetime) -> DataFrame:
     return gold_frame(job.tables, as_of, RUN)
 
 
+def _overdue_gold(job: Job, as_of: datetime) -> DataFrame:
+    """The Gold rows that alerts are about, scored once for all steps that read them."""
+    storage_root(job.spark)
+    return alerts.overdue(_gold(job, as_of)).checkpoint(eager=True)
+
+
 def clear_resolved_alerts(spark: SparkSession, base_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     job = Job(spark, base_dir)
     state = job.tables.alert_log
@@ -42,7 +48,7 @@ def clear_resolved_alerts(spark: SparkSession, base_dir: str, as_of: datetime =
 
 def escalations_due(spark: SparkSession, base_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     job = Job(spark, base_dir)
-    gold = _gold(job, as_of)
+    gold = _overdue_gold(job, as_of)
     state = alerts.clear_resolved_alerts(gold, job.tables.alert_log)
     return alerts.escalations_due(gold, state, as_of)
 
@@ -54,7 +60,7 @@ def route_owners(spark: SparkSession, base_dir: str, as_of: datetime = AS_OF) ->
 
 
 def _routed(job: Job, as_of: datetime, state: DataFrame) -> tuple[DataFrame, DataFrame]:
-    gold = _gold(job, as_of)
+    gold = _overdue_gold(job, as_of)
     cleared = alerts.clear_resolved_alerts(gold, state)
     due = alerts.escalations_due(gold, cleared, as_of)
     return cleared, alerts.route_owners(due, job.tables.owner_routes)

@@ -128,7 +128,7 @@ def check_unique(spark: SparkSession, base_dir: str, as_of: datetime = AS_OF) ->
 
 
 def check_accepted_values(spark: SparkSession, base_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    return quality.check_accepted_values(_models(spark, _gold(spark, base_dir, as_of, RUN)))
+    return quality.check_accepted_values(_models(spark, materialized_gold(spark, base_dir, as_of)))
 
 
 def check_relationships(spark: SparkSession, base_dir: str, as_of: datetime = AS_OF) -> DataFrame:
