@@ -109,9 +109,8 @@ def telling_terms(docs: DataFrame) -> DataFrame:
              .groupBy("entity", "term").agg(F.sum("texts").alias("texts"), F.count("*").alias("places"))
              .where(F.col("places") >= MIN_PLACES))
     often = landed(often, "entity-terms")
-    wanted = small(landed(often.select("term").distinct(), "terms-near-entities"))
     words = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("term"))
-    everywhere = words.join(wanted, "term", "left_semi").groupBy("term").agg(F.count("*").alias("all_texts"))
+    everywhere = words.groupBy("term").agg(F.count("*").alias("all_texts"))  # summed before the join, so it meets each term once
     bits = F.greatest(F.lit(0.0), F.log2(F.col("all_texts") / F.col("texts")))
     telling = often.join(everywhere, "term").withColumn("bits", bits).where(F.col("bits") <= GENERALISE_BITS)
     return (near.select("text_key", "entity", "term").distinct().join(telling.select("entity", "term", "bits"), ["entity", "term"])
