@@ -8,7 +8,7 @@ card, owners) are input tables, not constants.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 
 def utc(text: str) -> datetime:
@@ -22,6 +22,12 @@ DEFAULT_AS_OF = utc("2026-08-13 00:00:00")
 DEFAULT_RUN = 1441
 DEFAULT_ENVIRONMENT = "prod"
 
+
+def run_number(at: datetime) -> int:
+    """Number of the hourly run at a time."""
+    return DEFAULT_RUN + (at - DEFAULT_AS_OF) // timedelta(hours=1)
+
+
 # Trade lanes: code, display label and the region pair used by BI tools.
 LANES = (
     ("TRANS_PAC", "Trans-Pacific", "Asia-North America"),

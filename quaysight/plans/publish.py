@@ -9,6 +9,7 @@ overwrite, so retrying a run replaces exactly its own partition.
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +18,16 @@ from quaysight import config
 from quaysight.functions.times import iso_timestamp
 from quaysight.operators import history, marts, market, star
 from quaysight.operators.joins import SILVER_COLUMNS
-from quaysight.operators.risk import GOLD_COLUMNS, priority_order
-from quaysight.plans.common import Job, gold_frame, log, silver_frame
+from quaysight.operators.risk import GOLD_COLUMNS, priority_order, score_containers
+from quaysight.plans.common import Job, enriched_silver, gold_frame, silver_frame
+from quaysight.session import storage_root
+from quaysight.sources.lake import Lake
 from quaysight.sources.tables import table_path
 
 AS_OF = config.DEFAULT_AS_OF
 RUN = config.DEFAULT_RUN
+GOLD_HISTORY = "gold.containers_history"
+RESCORED = tuple(config.utc("2026-08-06 03:00:00") + timedelta(days=d) for d in range(7))
 
 # feed name, input table, main time column, warehouse table name
 FEEDS = (
@@ -83,6 +88,58 @@ def _publish(spark: SparkSession, df: DataFrame | None, namespace: str, name: st
     return (namespace, name, obs.get["n"], False)
 
 
+def _of_run(gold: DataFrame, at: datetime, run: int) -> DataFrame:
+    return gold.select(*GOLD_COLUMNS, F.lit(at.date()).alias("run_date"), F.lit(run).alias("run_id"))
+
+
+def keep_in_history(spark: SparkSession, rows: DataFrame, runs: list[tuple[datetime, int]], as_of: datetime) -> None:
+    """Put the rows of `runs` in place of what the named history table holds of them; other runs stay.
+
+    Columns that are new to the table are added. Runs past the expiry leave the table; as it is an external
+    one, their files stay in storage.
+    """
+    warehouse = Lake(spark, f"{storage_root(spark)}/quaysight/warehouse")
+    spark.sql("CREATE DATABASE IF NOT EXISTS gold")
+    path = warehouse.append_partitions(rows, "containers_history", ("run_date", "run_id"))
+    typed = {f.name: f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema}
+    if not spark.catalog.tableExists(GOLD_HISTORY):
+        spark.sql(f"CREATE TABLE {GOLD_HISTORY} ({', '.join(typed.values())}) USING parquet "
+                  f"PARTITIONED BY (run_date, run_id) LOCATION '{path}'")
+        spark.sql(f"ALTER TABLE {GOLD_HISTORY} RECOVER PARTITIONS")
+    added = [typed[c] for c in typed if c not in spark.table(GOLD_HISTORY).columns]
+    if added:
+        spark.sql(f"ALTER TABLE {GOLD_HISTORY} ADD COLUMNS ({', '.join(added)})")
+    partition = "PARTITION (run_date = DATE'{}', run_id = {})".format
+    for at, run in runs:
+        spark.sql(f"ALTER TABLE {GOLD_HISTORY} ADD IF NOT EXISTS {partition(at.date(), run)}")
+    keep_from = str((as_of - timedelta(days=config.SETTINGS.history.warehouse_expiry_days)).date())
+    for row in spark.sql(f"SHOW PARTITIONS {GOLD_HISTORY}").collect():
+        day, run = (part.split("=")[1] for part in row["partition"].split("/"))
+        if day < keep_from:
+            spark.sql(f"ALTER TABLE {GOLD_HISTORY} DROP IF EXISTS {partition(day, run)}")
+    spark.catalog.refreshTable(GOLD_HISTORY)
+
+
+def rescore_history(spark: SparkSession, base_dir: str, runs: tuple[datetime, ...] = RESCORED) -> DataFrame:
+    """Score past runs again with today's contracts, rules and state, and replace them in the Gold history.
+
+    The feeds are cleaned and joined once; each run is then a projection at its own time. Returns totals per
+    run, read from the history table.
+    """
+    job = Job(spark, base_dir)
+    silver = spark.read.parquet(job.lake.write(enriched_silver(job.tables), "silver/enriched"))
+    numbered = [(at, config.run_number(at)) for at in runs]
+    scored = reduce(DataFrame.unionByName, (_of_run(score_containers(silver, at, run), at, run) for at, run in numbered))
+    keep_in_history(spark, scored, numbered, max(runs))
+    money = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("decimal(18,2)")
+    return (spark.table(GOLD_HISTORY)
+            .where(F.col("run_date").isin([at.date() for at in runs]) & F.col("run_id").isin([run for _, run in numbered]))
+            .groupBy("run_ts").agg(
+                F.count("*").alias("containers"), F.count_if(F.col("action_status") == "Critical").alias("critical"),
+                F.avg("days_to_lfd").alias("avg_dtl"), money("burn_rate_usd").alias("burn_usd"),
+                money("projected_exposure_7d_usd").alias("exposure_usd")))
+
+
 def warehouse_publish(spark: SparkSession, base_dir: str, as_of: datetime = AS_OF, run: int = RUN) -> DataFrame:
     """Publish Bronze, Silver and Gold as named tables and append Gold to its partitioned history."""
     job = Job(spark, base_dir)
@@ -112,14 +169,8 @@ def warehouse_publish(spark: SparkSession, base_dir: str, as_of: datetime = AS_O
         snapshot = market.market_snapshot(t.api_payloads, t.port_reports, t.port_codes, as_of)
     results.append(_publish(spark, snapshot, "gold", "market", f"{root}/gold/market"))
     if gold is not None:
-        hist = gold.withColumn("run_date", F.to_date("run_ts")).withColumn("run_id", F.lit(run))
-        job.lake.append_partitions(hist, "warehouse/gold/containers_history", ("run_date", "run_id"))
-        keep_from = (as_of - timedelta(days=config.SETTINGS.history.warehouse_expiry_days)).date()
-        live = job.lake.read_partitioned("warehouse/gold/containers_history").where(F.col("run_date") >= F.lit(keep_from))
-        live.createOrReplaceTempView("gold_containers_history")
-        n = gold.count()
-        log.info("gold history partitions before %s are outside the live view", keep_from)
-        results.append(("gold", "containers_history", n, False))
+        keep_in_history(spark, _of_run(gold, as_of, run), [(as_of, run)], as_of)
+        results.append(("gold", "containers_history", gold.count(), False))
     else:
         results.append(("gold", "containers_history", None, True))
     return spark.createDataFrame(results, "namespace STRING, table_name STRING, rows BIGINT, skipped BOOLEAN")

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quaysight.sources.lake import Lake
+
 SCHEMAS = {
     "terminal_events": (
         "ingest_seq BIGINT, container_id STRING, event_type STRING, event_time STRING, "
@@ -73,8 +75,12 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one input table from `<base_dir>/<name>.parquet` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    """Read one input table with its declared schema: `<name>.parquet`, or the JSON Lines of `<name>.json` if that is absent."""
+    path, text = table_path(base_dir, name), f"{base_dir.rstrip('/')}/{name}.json"
+    files = Lake(spark, base_dir)
+    if not files.path_exists(path) and files.path_exists(text):
+        return spark.read.schema(SCHEMAS[name]).json(text)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 class Tables:

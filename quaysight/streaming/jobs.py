@@ -7,7 +7,9 @@ batch after a restart replaces its own rows instead of adding them again.
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
+from functools import reduce
 from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +19,9 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from quaysight import config
 from quaysight.functions.ports import standardize_ports
 from quaysight.functions.times import iso_timestamp
-from quaysight.operators import clean, history
+from quaysight.operators import alerts, clean, history, voyage
 from quaysight.operators.risk import GOLD_COLUMNS, priority_order
-from quaysight.plans.common import Job, gold_frame
+from quaysight.plans.common import Job, gold_frame, silver_frame
 from quaysight.sources.lake import Lake
 from quaysight.sources.tables import SCHEMAS, table_path
 
@@ -195,7 +197,7 @@ def stream_escalations(spark: SparkSession, base_dir: str) -> DataFrame:
     job = Job(spark, base_dir)
     rules = config.SETTINGS.alerts
     snaps = _stream(spark, base_dir, "container_history").select("container_id", "ts", "run", "dtl", "status")
-    alerts = (
+    raised = (
         snaps.withWatermark("ts", f"{int(config.SETTINGS.alerts.episode_gap_hours)} hours")
         .groupBy("container_id")
         .applyInPandasWithState(
@@ -203,7 +205,7 @@ def stream_escalations(spark: SparkSession, base_dir: str) -> DataFrame:
             ALERT_SCHEMA, ALERT_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
     )
     name = "stream/escalations"
-    _run_available(alerts.writeStream.outputMode("append").foreachBatch(_partition_sink(job, name)),
+    _run_available(raised.writeStream.outputMode("append").foreachBatch(_partition_sink(job, name)),
                    f"{job.lake.root}/stream/_checkpoints/escalations")
     if not job.lake.has_partitioned(name):
         return spark.createDataFrame([], ALERT_SCHEMA)
@@ -215,17 +217,78 @@ def stream_escalations(spark: SparkSession, base_dir: str) -> DataFrame:
 FEED_TABLES = ("terminal_events", "ais_pings", "lease_contracts")
 
 
-def incremental_refresh(spark: SparkSession, base_dir: str, as_of: datetime = AS_OF, run: int = RUN) -> DataFrame:
-    """Land new feed files batch by batch (idempotently), then rescore Gold and append its history snapshots."""
-    job = Job(spark, base_dir)
+def _landed(job: Job, table: str) -> DataFrame:
+    name, schema = f"stream/bronze/{table}", f"{SCHEMAS[table]}, batch_id BIGINT"
+    if not job.lake.has_partitioned(name):
+        return job.spark.createDataFrame([], schema)
+    return job.spark.read.schema(schema).parquet(f"{job.lake.root}/{name}")
+
+
+def _touched(feeds: dict[str, DataFrame], fresh: dict[str, DataFrame]) -> DataFrame:
+    """Containers that new rows speak of, directly or through a vessel they were ever reported on."""
+    events = feeds["terminal_events"]
+    aboard = events.join(fresh["ais_pings"].select("imo_number"), "imo_number", "left_semi")
+    rows = [fresh["terminal_events"], fresh["lease_contracts"], aboard]
+    return reduce(DataFrame.union, (r.select("container_id") for r in rows)).where("container_id is not null").distinct()
+
+
+def _current_silver(job: Job) -> DataFrame:
+    """Land new feed files, then clean and join again only the containers that they touch.
+
+    One marker names the Silver table and the batches in it. A run that stops before the marker is written
+    leaves the last table in force, and the next run does its containers again.
+    """
     for table in FEED_TABLES:
-        name = f"stream/bronze/{table}"
-        _run_available(_stream(spark, base_dir, table).writeStream.foreachBatch(_partition_sink(job, name)),
+        _run_available(_stream(job.spark, job.base_dir, table).writeStream.foreachBatch(_partition_sink(job, f"stream/bronze/{table}")),
                        f"{job.lake.root}/stream/_checkpoints/bronze_{table}")
-    landed = {t: job.lake.read_partitioned(f"stream/bronze/{t}").drop("batch_id") for t in FEED_TABLES}
-    tables = SimpleNamespace(**landed, voyage_state=job.tables.voyage_state, port_codes=job.tables.port_codes)
-    gold_path = job.lake.write(gold_frame(tables, as_of, run), "stream/gold/containers")
-    gold = spark.read.parquet(gold_path)
+    feeds = {t: _landed(job, t) for t in FEED_TABLES}
+    ports = job.tables.port_codes
+    batches = {t: feeds[t].agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0] for t in FEED_TABLES}
+    rules = str(ports.agg(F.count("*"), F.sum(F.xxhash64(*ports.columns).cast("decimal(38,0)"))).first())
+    marker = f"{job.lake.root}/stream/_SILVER"
+    known = json.loads(job.lake._read_text(marker) or "{}")
+    if known.get("ports") != rules:
+        silver = silver_frame(SimpleNamespace(**feeds, port_codes=ports))
+    elif known["batches"] == batches:
+        return job.spark.read.parquet(known["path"])
+    else:
+        fresh = {t: feeds[t].where(F.col("batch_id") > known["batches"][t]) for t in FEED_TABLES}
+        touched = job.spark.read.parquet(job.lake.write(_touched(feeds, fresh), "stream/touched"))
+        own = {t: feeds[t].join(touched, "container_id", "left_semi") for t in ("terminal_events", "lease_contracts")}
+        pings = feeds["ais_pings"].join(own["terminal_events"].select("imo_number"), "imo_number", "left_semi")
+        again = silver_frame(SimpleNamespace(**own, ais_pings=pings, port_codes=ports))
+        silver = job.spark.read.parquet(known["path"]).join(touched, "container_id", "left_anti").unionByName(again)
+    path = job.lake.write(silver, "stream/silver")
+    job.lake._write_text(marker, json.dumps({"path": path, "batches": batches, "ports": rules}))
+    return job.spark.read.parquet(path)
+
+
+def _refreshed(job: Job, as_of: datetime, run: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Gold, case ledger and alert state after all files that have arrived; also writes the run's history.
+
+    Ledger and alerts start from the state before the run, not from an earlier batch of it, so a container
+    that is due in several batches counts once, and one that a later file clears was never due.
+    """
+    t, lake, read = job.tables, job.lake, job.spark.read.parquet
+    gold = read(lake.write(gold_frame(t, as_of, run, _current_silver(job)), "stream/gold/containers"))
     snaps = history.append_snapshots(gold, as_of, run)
-    job.lake.append_partitions(snaps.withColumn("run_id", F.col("run")), "stream/history", ("run_id",))
+    lake.append_partitions(snaps.withColumn("run_id", F.col("run")), "stream/history", ("run_id",))
+    ticked = voyage.tick_snapshot(voyage.tick(t.voyage_state, t.port_codes, as_of))
+    ledger = voyage.upsert_ledger(voyage.ledger_from_state(t.voyage_state), ticked, as_of)
+    cleared = alerts.clear_resolved_alerts(gold, t.alert_log)
+    routed = alerts.route_owners(alerts.escalations_due(gold, cleared, as_of), t.owner_routes)
+    return (gold, read(lake.write(ledger, "stream/case_ledger")),
+            read(lake.write(alerts.update_alert_state(cleared, routed, as_of), "stream/alert_state")))
+
+
+def incremental_refresh(spark: SparkSession, base_dir: str, as_of: datetime = AS_OF, run: int = RUN) -> DataFrame:
+    """Take in new feed files and bring Gold, history, case ledger and alert state up to date; returns Gold."""
+    gold, _, _ = _refreshed(Job(spark, base_dir), as_of, run)
     return gold.select(*GOLD_COLUMNS).orderBy(*priority_order())
+
+
+def incremental_case_state(spark: SparkSession, base_dir: str, as_of: datetime = AS_OF, run: int = RUN) -> DataFrame:
+    """Take in new feed files; returns each container's case and alert state side by side."""
+    _, ledger, alerted = _refreshed(Job(spark, base_dir), as_of, run)
+    cases = ledger.select("container_id", "status", "lifecycle_stage", "penalty_accrued_usd", "first_seen", "completed_at")
+    return cases.join(alerted, "container_id", "full_outer")

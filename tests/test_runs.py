@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quaysight.operators import quality, vessels
-from quaysight.plans import alerts, history, model, reports, scoring, state
+from quaysight.plans import alerts, history, model, publish, reports, scoring, state
 from quaysight.plans.common import Job
 from quaysight.session import storage_root
 from quaysight.streaming import jobs
@@ -117,3 +117,34 @@ def test_delivered_boxes_keep_their_vessel(spark, data_root):
     got = {r["container_id"]: (r["assignment"], r["vessel_name"]) for r in vessels.assign_vessels(boxes, registry).collect()}
     assert got["port"] == ("kept", "A") and got["berth"] == ("kept", "B") and got["done"] == ("kept", "C")
     assert got["named"] == ("locked", "D") and got["free"][0] == "assigned" and got["free"][1].startswith("SHIP")
+
+
+def test_new_files_bring_every_table_up_to_date(spark, own_copy):
+    live = f"{own_copy}/live"
+    for name in ("voyage_state", "port_codes", "alert_log", "owner_routes"):
+        spark.read.parquet(f"{own_copy}/{name}.parquet").write.parquet(f"{live}/{name}.parquet")
+    for part in (0, 1):
+        for name in jobs.FEED_TABLES:
+            rows = spark.read.parquet(f"{own_copy}/{name}.parquet")
+            rows.where(F.pmod(F.xxhash64("ingest_seq"), F.lit(20)).isin(0) == bool(part)).write.mode("append").parquet(f"{live}/{name}.parquet")
+        got = jobs.incremental_case_state(spark, live)
+    _same(jobs.incremental_refresh(spark, live), scoring.container_risk(spark, own_copy))
+    alerted = alerts.update_alert_state(spark, own_copy)
+    _same(got.where("escalation_count is not null").select(*alerted.columns), alerted.where("escalation_count is not null"))
+    cases = state.upsert_ledger(spark, own_copy).select("container_id", "status", "first_seen")
+    _same(got.where("status is not null").select(*cases.columns), cases)
+
+
+def test_rescoring_replaces_only_its_runs(spark, own_copy):
+    publish.warehouse_publish(spark, own_copy)
+    first = publish.rescore_history(spark, own_copy).collect()
+    size = spark.table(publish.GOLD_HISTORY).count()
+    assert sorted(publish.rescore_history(spark, own_copy).collect()) == sorted(first) and len(first) == 7
+    assert spark.table(publish.GOLD_HISTORY).count() == size == sum(r["containers"] for r in first) + scoring.container_risk(spark, own_copy).count()
+    gold = scoring.container_risk(spark, own_copy, publish.RESCORED[0])
+    assert min(first)["critical"] == gold.where("action_status = 'Critical'").count()
+    later = AS_OF + timedelta(days=200)
+    rows = gold.withColumns({"run_date": F.lit(later.date()), "run_id": F.lit(9000), "note": F.lit("new column")})
+    publish.keep_in_history(spark, rows, [(later, 9000)], later)
+    kept = spark.table(publish.GOLD_HISTORY)
+    assert kept.select("run_id", "note").distinct().collect() == [(9000, "new column")]
