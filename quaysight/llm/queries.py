@@ -34,14 +34,15 @@ def vocabulary(name: str = TOKENIZER, folder: str | None = None) -> bpe.Vocabula
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Deal all documents into shards whose row counts differ by one at most, in random order.
+    """Deal all documents, whole, into shards whose row counts differ by one at most, in random order.
 
-    size is the UTF-8 length and a separator; text_crc32 lets a reader check a shard's texts.
+    size is the UTF-8 length and a separator; text_crc32 lets a reader check a shard's texts. Both are
+    taken from the written shards.
     """
-    docs = table(spark, folder, "documents").select(
-        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"), F.crc32("text").alias("text_crc32"))
-    return sharding.shuffle_into_shards(docs, SHARDS).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    size = (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long")
+    return sharding.shuffle_into_shards(table(spark, folder, "documents"), SHARDS).select(
+        "doc_id", size.alias("size"), F.crc32("text").alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
 
 
 def token_totals(spark: SparkSession, folder: str) -> DataFrame:

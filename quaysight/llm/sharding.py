@@ -3,8 +3,8 @@
 How many rows of each input partition go to each shard follows a multivariate hypergeometric law
 once the shard sizes are fixed. That matrix is drawn first, from counts alone: the partitions form a
 binary tree, and each node's share of every shard is divided between its halves by hypergeometric
-draws. Then each partition permutes its rows and deals them out by its line of the matrix, the rows
-are exchanged, and every shard permutes what it received. Only DataFrame functions are used; draws
+draws. Then each partition permutes its rows and deals them out by its line of the matrix, the whole
+rows are exchanged once, and every shard permutes what it received. Only DataFrame functions are used; draws
 depend on the seed alone, so a task that runs again deals the same rows.
 """
 
@@ -16,41 +16,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from quaysight.llm.store import landed
+from quaysight.llm.store import landed, small
 
-SLICE_ROWS = 200_000  # rows of a shard that one task puts in order
+SLICE_ROWS = 20_000  # rows of a shard that one task puts in order
 
 
 def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 42) -> DataFrame:
     """Add shard (0 to shards - 1) and slot (the row's place in its shard, gapless from 0).
 
     Shard sizes differ by one row at most. All columns are kept and nothing about them matters: nulls,
-    repeated rows and long texts are dealt like any others; an empty table gives no rows.
+    repeated rows and long texts are dealt like any others; an empty table gives no rows. The result
+    reads the written shards, each a folder of its own; rows lie in their files by slot.
     """
-    key, part = F.col("_deal.key"), F.col("_deal.part")
-    numbered = rows.withColumn("_deal", F.monotonically_increasing_id())
-    numbered = landed(numbered.withColumn("_deal", F.struct(
-        F.col("_deal").alias("key"), F.shiftright("_deal", 33).alias("part"))), "numbered")
-    counts = landed(numbered.groupBy(part.alias("part")).agg(F.count("*").alias("n")), "partition-counts")
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))  # place in the partition
+    random = lambda step: F.xxhash64(F.lit(seed), F.lit(step), "_key")
+    numbered = (rows.withColumn("_key", F.monotonically_increasing_id()).sortWithinPartitions(random("local"), "_key")
+                .withColumn("_part", F.shiftright("_key", 33)).withColumn("_place", row + 1))
+    numbered = landed(numbered, "numbered", codec="zstd")
+    counts = landed(numbered.groupBy(F.col("_part").alias("part")).agg(F.count("*").alias("n")), "partition-counts")
     total, last = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.max("part"), F.lit(0))).first()
     matrix = communication_matrix(counts, [total // shards + (s < total % shards) for s in range(shards)], int(last), seed)
 
-    random = lambda step: F.xxhash64(F.lit(seed), F.lit(step), key)
-    local = numbered.withColumn("_place", F.row_number().over(W.partitionBy(part).orderBy(random("local"), key)))
     ends = matrix.select(F.col("part").alias("_part"), F.transform("share", lambda x, i: F.aggregate(
         F.slice("share", F.lit(1), i + 1), F.lit(0).cast("long"), lambda a, b: a + b)).alias("_ends"))
-    shard = F.size(F.filter("_ends", lambda e: e < F.col("_place")))
-    dealt = local.join(ends, part == F.col("_part")).withColumn("shard", shard)
-
-    # Slices of a shard's random order are ranked apart, so a shard may outgrow one task.
+    ends = small(landed(ends, "shard-ends"), entries="_ends")
+    # Slices of a shard's random order are put in order apart, so a shard may outgrow one task.
     slices = max(8, math.ceil(total / shards / SLICE_ROWS))
-    dealt = dealt.withColumn("_slice", F.pmod(random("slice"), F.lit(slices)))
+    dealt = (numbered.join(ends, "_part").withColumn("shard", F.size(F.filter("_ends", lambda e: e < F.col("_place"))))
+             .withColumn("_slice", F.pmod(random("slice"), F.lit(slices)))
+             .repartition("shard", "_slice").sortWithinPartitions("shard", "_slice", random("shard"), "_key")
+             .select(*rows.columns, "shard", "_slice", row.alias("_row")))
+    written = landed(dealt, "shards", by="shard", codec="zstd")
+
     before = W.partitionBy("shard").orderBy("_slice").rowsBetween(W.unboundedPreceding, -1)
-    offsets = dealt.groupBy("shard", "_slice").agg(F.count("*").alias("_n")).withColumn(
-        "_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    place = F.row_number().over(W.partitionBy("shard", "_slice").orderBy(random("shard"), key)) - 1
-    return (dealt.withColumn("_place", place).join(offsets, ["shard", "_slice"])
-            .withColumn("slot", F.col("_before") + F.col("_place")).select(*rows.columns, "shard", "slot"))
+    starts = written.groupBy("shard", "_slice").agg(F.count("*").alias("_n"), F.min("_row").alias("_first")).select(
+        "shard", "_slice", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_shift"))
+    return (written.join(small(landed(starts, "slice-starts")), ["shard", "_slice"])
+            .select(*rows.columns, "shard", (F.col("_row") + F.col("_shift")).alias("slot")))
 
 
 def communication_matrix(counts: DataFrame, sizes: list[int], last: int, seed: int) -> DataFrame:

@@ -23,12 +23,15 @@ def text_batches(spark: SparkSession, rows: int = 1_000) -> None:
         spark.conf.set(setting, rows)
 
 
-def landed(df: DataFrame, name: str) -> DataFrame:
-    """Write `df` to a new folder under the shared storage and return the written table."""
+def landed(df: DataFrame, name: str, by: str | None = None, codec: str | None = None) -> DataFrame:
+    """Write `df` to a new folder under the shared storage and return the written table.
+
+    `by` names a column whose values get a folder each; `codec` is the files' compression, by default the session's.
+    """
     spark = df.sparkSession
     text_batches(spark)
     path = f"{storage_root(spark)}/corpus/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=by, compression=codec)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -1,8 +1,10 @@
 """Shards of exact sizes in random order; the matrix has the right margins and spread."""
 
+import zlib
+
 from pyspark.sql import functions as F
 
-from quaysight.llm import sharding
+from quaysight.llm import queries, sharding
 
 
 def test_every_row_once_in_shards_of_equal_size(spark):
@@ -34,3 +36,17 @@ def test_matrix_follows_the_hypergeometric_law(spark):
     variance = sum((x - mean) ** 2 for x in drawn) / len(drawn)
     assert abs(mean - 18) < 1.2  # 30 * 60 / 100, standard error 0.29
     assert 2.5 < variance < 9  # 30 * 0.6 * 0.4 * 70 / 99 = 5.1
+
+
+def test_shards_hold_whole_documents(spark, tmp_path):
+    texts = [None, "", "é" * 3_000_000, *(f"text {i} " * 50 for i in range(40))]
+    docs = spark.createDataFrame([(i, t, "web") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    got = queries.shard_documents(spark, str(tmp_path))
+    files = [f for f in got.inputFiles() if "/shard=" in f]
+    written = spark.read.parquet(*files)
+    assert {(r.doc_id, r.text, r.source) for r in written.select("doc_id", "text", "source").collect()} == {
+        (i, t, "web") for i, t in enumerate(texts)}
+    rows = {r.doc_id: r for r in got.collect()}
+    assert {i: r.size for i, r in rows.items()} == {i: len((t or "").encode()) + 1 for i, t in enumerate(texts)}
+    assert {i: r.text_crc32 for i, r in rows.items()} == {i: None if t is None else zlib.crc32(t.encode()) for i, t in enumerate(texts)}
