@@ -1,12 +1,10 @@
 """Training texts that hold passages of benchmark items, copied, edited or paraphrased.
 
-Words are compared without punctuation and letter case. The method has two passes over the texts:
-
-1. Every run of SEED words of the benchmark is counted over all texts. In each stretch of STRETCH
-   consecutive runs of an item, the rarest becomes a seed, so every part of the item has one.
-2. Where a text holds a seed, the passage around it is aligned with the item word by word
-   (Smith-Waterman: 2 for an equal word, -1 for another, a missing or an added one). The score is
-   the share of the item's highest possible score, 1 for a whole copy.
+Words are compared without punctuation and letter case. Where a text holds any SEED consecutive words
+of an item, the passage around them is aligned with the item word by word (Smith-Waterman: 2 for an
+equal word, -1 for another, a missing or an added one). The score is the share of the item's highest
+possible score, 1 for a whole copy. A passage with too few of the item's words to reach the threshold
+is not aligned.
 
 The benchmark is read in parts of PART_CHARS characters at most, each of which travels with the
 tasks; a larger benchmark only means more passes. Items with fewer than SEED words, null and empty
@@ -24,8 +22,8 @@ from quaysight.llm.store import landed, no_rows, small, text_batches
 from quaysight.llm.words import PUNCTUATION, blocks, code_points, signed, split_words, texts_of, windows
 
 SEED = 3
-STRETCH = 3
 PART_CHARS = 8_000_000
+PAIRS = 1_000_000  # pairs of a text's run and an item's that are looked at together
 THRESHOLD = 0.5
 FOUND = "doc_id BIGINT, text_key BIGINT, item_id BIGINT, score DOUBLE, start INT, `end` INT"
 
@@ -37,22 +35,9 @@ class _Items:
         self.ids = rows.column("item_id").to_pylist()
         words = split_words(texts_of(rows.column("text")), fold_case=True, between=PUNCTUATION)
         self.words, self.first = words.hash, words.first
-        self.runs, self.at = windows(words.hash, words.first, SEED)
-        self.item = words.text_index()[self.at]
-
-    def seeds(self, runs: np.ndarray, texts: np.ndarray) -> None:
-        """Keep the rarest run of each stretch, given in how many texts each run occurs."""
-        order = np.argsort(runs)
-        if len(runs):
-            place = np.minimum(np.searchsorted(runs[order], self.runs), len(runs) - 1)
-            count = np.where(runs[order][place] == self.runs, texts[order][place], 0)
-        else:
-            count = np.zeros(len(self.runs), np.int64)
-        stretch = self.item * (1 << 32) + (self.at - self.first[self.item]) // STRETCH
-        order = np.lexsort((self.at, count, stretch))
-        keep = order[np.concatenate([[True], np.diff(stretch[order]) != 0])[:len(order)]]
-        keep = keep[np.argsort(self.runs[keep], kind="stable")]
-        self.runs, self.at, self.item = self.runs[keep], self.at[keep], self.item[keep]
+        runs, at = windows(words.hash, words.first, SEED)
+        order = np.argsort(runs, kind="stable")
+        self.runs, self.at, self.item = runs[order], at[order], words.text_index()[at[order]]
 
 
 class _Lookup:
@@ -84,9 +69,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = THRESHO
         known = _Items(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow())
         if not len(known.runs):
             continue
-        counts = (texts.select("text").mapInArrow(_count(_Lookup(known.runs)), "run BIGINT, texts BIGINT")
-                  .groupBy("run").agg(F.sum("texts").alias("texts")).toArrow())
-        known.seeds(counts.column("run").to_numpy().astype(np.int64).view(np.uint64), counts.column("texts").to_numpy())
         found = found.unionByName(texts.mapInArrow(_align(known, _Lookup(known.runs), threshold), FOUND))
     return found
 
@@ -99,31 +81,19 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = THRE
     return rows.join(leaks, same, "left_anti").select("row.*")
 
 
-def _count(lookup: _Lookup):
-    def run(batches):
-        for _, texts in blocks(batches):
-            words = split_words(texts, fold_case=True, between=PUNCTUATION)
-            runs, at = windows(words.hash, words.first, SEED)
-            hit = lookup(runs)
-            once = np.unique(np.stack([runs[hit], words.text_index()[at[hit]].astype(np.uint64)]), axis=1)
-            value, count = np.unique(once[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(signed(value)), pa.array(count)], ["run", "texts"])
-    return run
-
-
 def _align(items: _Items, lookup: _Lookup, threshold: float):
     def run(batches):
         for rows, texts in blocks(batches):
             words = split_words(texts, fold_case=True, between=PUNCTUATION)
             runs, at = windows(words.hash, words.first, SEED)
             hit = lookup(runs)
-            text, item, begin = _passages(items, runs[hit], at[hit], words)
+            item, text, begin = _passages(items, runs[hit], at[hit], words)
             out = []
-            for i in np.unique(item):
+            for i, low, high in zip(*_groups(item)):
                 own = items.words[items.first[i]:items.first[i + 1]]
-                mine = np.flatnonzero(item == i)
-                for k in range(0, len(mine), 2048):
-                    out += _scored(own, int(i), text[mine[k:k + 2048]], begin[mine[k:k + 2048]], words, threshold)
+                for k in range(low, high, 2048):
+                    end = min(k + 2048, high)
+                    out += _scored(own, int(i), text[k:end], begin[k:end], words, threshold)
             best = {}
             for t, i, score, a, b in out:
                 if (t, i) not in best or score > best[t, i][0]:
@@ -142,22 +112,35 @@ def _align(items: _Items, lookup: _Lookup, threshold: float):
     return run
 
 
+def _groups(item: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each value of a sorted array, where it begins and where it ends."""
+    value, low = np.unique(item, return_index=True)
+    return value, low, np.append(low[1:], len(item))
+
+
 def _passages(items: _Items, runs: np.ndarray, at: np.ndarray, words):
-    """Text, item and first word of each passage to align: where the item would begin, in steps of half an item."""
+    """Item, text and first word of each passage to align, by item: where the item would begin, in steps of half an item."""
     low, high = np.searchsorted(items.runs, runs, "left"), np.searchsorted(items.runs, runs, "right")
-    size = high - low
-    seed = np.repeat(low, size) + np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-    place = np.repeat(at, size)
-    item = items.item[seed]
-    length = (items.first[1:] - items.first[:-1])[item]
-    text = words.text_index()[place]
-    begin = place - (items.at[seed] - items.first[item]) - words.first[text]
-    step = np.maximum(length // 2, 1)
-    begin = (begin // step) * step
-    if not len(text):
-        return text, item, begin
-    once = np.unique(np.stack([text, item, begin]), axis=1)
-    return once[0], once[1], once[2] + words.first[once[0]]
+    total = np.cumsum(high - low)
+    cuts = np.searchsorted(total, np.arange(PAIRS, total[-1], PAIRS)) if len(total) else []
+    found = [np.zeros((3, 0), np.int64)]
+    for part in np.split(np.arange(len(runs)), cuts):
+        size = (high - low)[part]
+        seed = np.repeat(low[part], size) + np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+        place = np.repeat(at[part], size)
+        item = items.item[seed]
+        text = words.text_index()[place]
+        begin = place - (items.at[seed] - items.first[item]) - words.first[text]
+        step = np.maximum((items.first[1:] - items.first[:-1])[item] // 2, 1)
+        found.append(_once(np.stack([item, text, (begin // step) * step])))
+    item, text, begin = _once(np.concatenate(found, axis=1))
+    return item, text, begin + words.first[text]
+
+
+def _once(columns: np.ndarray) -> np.ndarray:
+    """The different columns in order."""
+    columns = columns[:, np.lexsort(columns[::-1])]
+    return columns[:, np.concatenate([[True], (np.diff(columns, axis=1) != 0).any(0)])[:columns.shape[1]]]
 
 
 def _scored(own: np.ndarray, item: int, text: np.ndarray, begin: np.ndarray, words, threshold: float) -> list[tuple]:
@@ -167,6 +150,13 @@ def _scored(own: np.ndarray, item: int, text: np.ndarray, begin: np.ndarray, wor
     index = begin[:, None] - pad + np.arange(2 * n + 2 * pad)
     inside = (index >= words.first[text][:, None]) & (index < words.first[text + 1][:, None])
     passage = np.where(inside, words.hash[np.clip(index, 0, len(words.hash) - 1)], 0)
+    # Each equal word adds 2 to the score, so fewer of them than this can't reach the threshold.
+    known = np.sort(own)
+    equal = known[np.minimum(np.searchsorted(known, passage), n - 1)] == passage
+    able = np.flatnonzero((equal & inside).sum(1) >= threshold * n)
+    if not len(able):
+        return []
+    text, index, passage = text[able], index[able], passage[able]
     score, last = smith_waterman(own, passage)
     good = np.flatnonzero(score >= threshold * 2 * n)
     if not len(good):

@@ -29,3 +29,17 @@ def test_finds_edited_copies(spark):
     kept = decontaminate.without_leaks(docs, benchmark)
     assert kept.columns == docs.columns and {x.doc_id for x in kept.collect()} == {i for i, _ in rows} - set(truth)
     assert decontaminate.find_leaks(docs, benchmark.limit(0)).count() == 0
+
+
+def test_finds_copies_with_every_fifth_word_replaced(spark):
+    r = random.Random(8)
+    items = [[f"item{k}word{i}" for i in range(20)] for k in range(10)]
+    rows = []
+    for k, item in enumerate(items):
+        passage = [f"new{i}" if i % 5 == k % 5 else w for i, w in enumerate(item)]
+        rows.append((k, " ".join(words(r, 30) + passage + words(r, 30))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(items)], "item_id long, text string")
+    found = decontaminate.find_leaks(docs, benchmark).collect()
+    assert sorted((x.doc_id, x.item_id) for x in found) == [(k, k) for k in range(10)]
+    assert all(x.score >= 0.65 for x in found)
