@@ -6,8 +6,8 @@ words within NEAR words of each entity are measured over the whole corpus: with
 documents holding a term in which it stands near the entity, knowing the term leaves -log2 p bits
 of doubt about the entity (its information content less the pointwise mutual information of both).
 A term that leaves REMOVE_BITS at most is removed, one that leaves GENERALISE_BITS at most is
-replaced by its general kind. Only terms seen near the entity in MIN_PLACES different surroundings
-count, so copies of one text prove nothing.
+replaced by its general kind. Only terms seen near the entity in MIN_TEXTS different texts count, so
+exact copies of one text prove nothing, while a signature that many texts share does.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from quaysight.llm.store import landed, small
 
 KINDS = ("email", "ip", "card", "phone")
 NEAR = 5
-MIN_PLACES = 3
+MIN_TEXTS = 3
 REMOVE_BITS = 0.5
 GENERALISE_BITS = 1.0
 SPANS = "ARRAY<STRUCT<kind: STRING, start: INT, `end`: INT>>"
@@ -82,20 +82,16 @@ def _near(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple[str, l
 
 
 def _entity_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Entity, term and the term's surroundings, once per text."""
+    """Entity and term, once per text."""
     for batch in batches:
-        first = {}
+        found = []
         for key, text in zip(batch.column("text_key").to_pylist(), batch.column("text").to_pylist()):
-            own = {}
-            for entity, words in _near(text, personal_data(text)) if text else ():
-                place = " ".join(m[0] for m in words)
-                for m in words:
-                    own.setdefault((entity, m[0].lower()), place)
-            first |= {(len(first), key, *pair): place for pair, place in own.items()}
-        columns = [*zip(*first)][1:] if first else [[], [], []]
+            near = _near(text, personal_data(text)) if text else ()
+            found += [(key, *pair) for pair in {(entity, m[0].lower()): None for entity, words in near for m in words}]
+        columns = [*zip(*found)] if found else [[], [], []]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.string()), pa.array(columns[2], pa.string()),
-             pa.array(list(first.values()), pa.string())], ["text_key", "entity", "term", "place"])
+            [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.string()), pa.array(columns[2], pa.string())],
+            ["text_key", "entity", "term"])
 
 
 def telling_terms(docs: DataFrame) -> DataFrame:
@@ -104,10 +100,10 @@ def telling_terms(docs: DataFrame) -> DataFrame:
     One row per text of `docs` (text; xxhash64 is its key) that holds such terms.
     """
     texts = docs.select(F.xxhash64("text").alias("text_key"), "text")
-    near = landed(texts.mapInArrow(_entity_terms, "text_key BIGINT, entity STRING, term STRING, place STRING"), "near-entities")
-    often = (near.groupBy("entity", "term", "place").agg(F.count("*").alias("texts"))
-             .groupBy("entity", "term").agg(F.sum("texts").alias("texts"), F.count("*").alias("places"))
-             .where(F.col("places") >= MIN_PLACES))
+    near = landed(texts.mapInArrow(_entity_terms, "text_key BIGINT, entity STRING, term STRING"), "near-entities")
+    often = (near.groupBy("entity", "term", "text_key").agg(F.count("*").alias("texts"))
+             .groupBy("entity", "term").agg(F.sum("texts").alias("texts"), F.count("*").alias("different"))
+             .where(F.col("different") >= MIN_TEXTS))
     often = landed(often, "entity-terms")
     words = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("term"))
     everywhere = words.groupBy("term").agg(F.count("*").alias("all_texts"))  # summed before the join, so it meets each term once

@@ -52,3 +52,17 @@ def test_terms_that_tell_an_entity(spark):
     assert all(not found[i].spans for i in [*range(20, 60), 100, 101]) and len(found[102].spans) == 2
     masked = {x.doc_id: x.text for x in pii.mask(docs).collect()}
     assert masked[102] == "mail [EMAIL] twice [EMAIL]" and masked[100] is None and "Quillon" not in masked[0]
+
+
+def test_terms_of_a_shared_signature(spark):
+    r = random.Random(2)
+    fill = lambda: " ".join(f"w{r.randrange(10**6)}" for _ in range(12))
+    common = "with kind regards from the port office on pier seven"
+    signed = "with kind regards from Quillon ann@example.com port office on pier seven"
+    rows = [(i, f"{fill()} {signed}") for i in range(8)] + [(20 + i, f"{fill()} {common}") for i in range(40)]
+    rows += [(100 + i, "one text of Brandek bob@example.com in copies") for i in range(5)]
+    found = {x.doc_id: x.spans for x in pii.find_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i in range(8):
+        text = rows[i][1]
+        assert [(s.kind, text[s.start:s.end]) for s in found[i]] == [("term", "Quillon"), ("email", "ann@example.com")]
+    assert all(len(found[100 + i]) == 1 for i in range(5))
