@@ -14,7 +14,6 @@ from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from quaysight import config
 from quaysight.functions.ports import standardize_ports
@@ -142,75 +141,62 @@ def stream_latest_event(spark: SparkSession, base_dir: str, lateness: str = "7 d
     return state.select("container_id", *[F.col(c).getField("v").alias(c) for c in LATEST_FIELDS])
 
 
-# ---------------------------------------------------------------- escalations with keyed state
-ALERT_SCHEMA = "container_id STRING, alert_ts TIMESTAMP, run INT, escalation_count INT, first_alert_ts TIMESTAMP, dtl DOUBLE"
-ALERT_STATE_SCHEMA = ("open BOOLEAN, last_alert_us LONG, count INT, first_alert_us LONG, last_us LONG, last_run INT")
+# ---------------------------------------------------------------- escalations in order of time
+ALERT_COLUMNS = "container_id STRING, alert_us LONG, run INT, escalation_count INT, first_alert_us LONG, dtl DOUBLE"
 
 
 def escalation_walker(overdue_days: float, cooldown_days: float, gap_hours: float):
-    """The per-container state function; it closes over plain numbers so executors need only pandas."""
+    """Raises alerts from rows sorted by (container, time, run); it closes over plain numbers so executors need only pandas."""
     gap_us = int(gap_hours * 3600 * 1_000_000)
     cooldown_us = int(cooldown_days * 86400 * 1_000_000)
-    columns = ["container_id", "alert_ts", "run", "escalation_count", "first_alert_ts", "dtl"]
+    columns = [c.split()[0] for c in ALERT_COLUMNS.split(", ")]
 
-    def walk(key, frames, state):
-        """Walk one container's snapshots in (ts, run) order; state carries the open episode."""
+    def walk(frames):
+        """Only the open episode is carried from one frame to the next, so a container may have any number of rows."""
         import pandas
 
-        if state.hasTimedOut:
-            state.remove()
-            return
-        (container_id,) = key
-        open_, last_alert, count, first_alert, last_us, last_run = (
-            state.get if state.exists else (False, None, 0, None, None, None))
-        rows = pandas.concat(list(frames), ignore_index=True)
-        rows["micros"] = rows["ts"].astype("int64") // 1000
-        rows = rows.drop_duplicates().sort_values(["micros", "run"], kind="mergesort")
-        out = []
-        for r in rows.itertuples(index=False):
-            us, run = int(r.micros), int(r.run)
-            if last_us is not None and (us, run) <= (last_us, last_run):
-                continue
-            if last_us is not None and us - last_us > gap_us:
-                open_ = False
-            overdue = not pandas.isna(r.dtl) and r.dtl <= -overdue_days and r.status != "Resolved"
-            if overdue:
-                if not open_:
+        container, last = object(), None
+        open_, last_alert, count, first_alert = False, None, 0, None
+        for rows in frames:
+            out = []
+            for r in rows.itertuples(index=False):
+                us, run = int(r.us), int(r.run)
+                if r.container_id != container:
+                    container, last, open_ = r.container_id, None, False
+                if (us, run) == last:
+                    continue
+                if last is not None and us - last[0] > gap_us:
+                    open_ = False
+                overdue = not pandas.isna(r.dtl) and r.dtl <= -overdue_days and r.status != "Resolved"
+                if overdue and not open_:
                     open_, count, first_alert, last_alert = True, 1, us, us
-                    out.append((container_id, r.ts, run, count, r.ts, float(r.dtl)))
-                elif us - last_alert >= cooldown_us:
+                    out.append((container, us, run, count, us, float(r.dtl)))
+                elif overdue and us - last_alert >= cooldown_us:
                     count, last_alert = count + 1, us
-                    out.append((container_id, r.ts, run, count, pandas.Timestamp(first_alert * 1000), float(r.dtl)))
-            else:
-                open_ = False
-            last_us, last_run = us, run
-        state.update((open_, last_alert, count, first_alert, last_us, last_run))
-        # An episode that is over already still needs a timeout ahead of the watermark.
-        state.setTimeoutTimestamp(max(last_us // 1000 + gap_us // 1000, state.getCurrentWatermarkMs() + 1))
-        yield pandas.DataFrame(out, columns=columns)
+                    out.append((container, us, run, count, first_alert, float(r.dtl)))
+                open_, last = overdue, (us, run)
+            yield pandas.DataFrame(out, columns=columns)
 
     return walk
 
 
 def stream_escalations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Alerts from the history snapshot stream with a cooldown; an episode closes on recovery or a gap."""
+    """Alerts from the history snapshot stream with a cooldown; an episode closes on recovery or a gap.
+
+    New snapshots are landed as they arrive, and alerts are raised from all landed ones in order of time. A
+    snapshot that arrives late thus counts where it belongs, however late it is.
+    """
     job = Job(spark, base_dir)
     rules = config.SETTINGS.alerts
+    name = "stream/escalation_snapshots"
     snaps = _stream(spark, base_dir, "container_history").select("container_id", "ts", "run", "dtl", "status")
-    raised = (
-        snaps.withWatermark("ts", f"{int(config.SETTINGS.alerts.episode_gap_hours)} hours")
-        .groupBy("container_id")
-        .applyInPandasWithState(
-            escalation_walker(rules.overdue_days, rules.cooldown_days, rules.episode_gap_hours),
-            ALERT_SCHEMA, ALERT_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-    )
-    name = "stream/escalations"
-    _run_available(raised.writeStream.outputMode("append").foreachBatch(_partition_sink(job, name)),
-                   f"{job.lake.root}/stream/_checkpoints/escalations")
-    if not job.lake.has_partitioned(name):
-        return spark.createDataFrame([], ALERT_SCHEMA)
-    return job.lake.read_partitioned(name).select("container_id", "alert_ts", "run", "escalation_count",
-                                                  "first_alert_ts", "dtl")
+    _run_available(snaps.writeStream.foreachBatch(_partition_sink(job, name)), f"{job.lake.root}/stream/_checkpoints/escalation_snapshots")
+    landed = job.lake.read_partitioned(name) if job.lake.has_partitioned(name) else spark.createDataFrame([], snaps.schema)
+    in_order = (landed.where("ts is not null").select("container_id", F.unix_micros("ts").alias("us"), "run", "dtl", "status")
+                .repartition("container_id").sortWithinPartitions("container_id", "us", "run", "dtl", "status"))
+    raised = in_order.mapInPandas(escalation_walker(rules.overdue_days, rules.cooldown_days, rules.episode_gap_hours), ALERT_COLUMNS)
+    return raised.select("container_id", F.timestamp_micros("alert_us").alias("alert_ts"), "run", "escalation_count",
+                         F.timestamp_micros("first_alert_us").alias("first_alert_ts"), "dtl")
 
 
 # ---------------------------------------------------------------- incremental refresh
