@@ -122,9 +122,17 @@ def vessel_pools(registry: DataFrame) -> DataFrame:
     union = pools[0]
     for p in pools[1:]:
         union = union.unionByName(p)
+    ranged = (union.repartitionByRange(registry.sparkSession.sparkContext.defaultParallelism, "pool", "imo_number")
+              .sortWithinPartitions("pool", "imo_number")
+              .select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_row"))
+              .checkpoint(eager=True))
+    # The windows run over one row per range and pool, not over vessels.
     by_pool = Window.partitionBy("pool")
-    return union.withColumn("slot", F.row_number().over(by_pool.orderBy("imo_number")) - 1).withColumn(
-        "pool_size", F.count(F.lit(1)).over(by_pool))
+    before = F.sum("_n").over(by_pool.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    starts = ranged.groupBy("pool", "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first")).select(
+        "pool", "_part", (F.coalesce(before, F.lit(0)) - F.col("_first")).alias("_shift"), F.sum("_n").over(by_pool).alias("pool_size"))
+    return ranged.join(F.broadcast(starts), ["pool", "_part"]).select(
+        "pool", *REGISTRY_COLUMNS, (F.col("_row") + F.col("_shift")).cast("int").alias("slot"), "pool_size")
 
 
 def assign_vessels(state: DataFrame, registry: DataFrame) -> DataFrame:

@@ -148,3 +148,11 @@ def test_rescoring_replaces_only_its_runs(spark, own_copy):
     publish.keep_in_history(spark, rows, [(later, 9000)], later)
     kept = spark.table(publish.GOLD_HISTORY)
     assert kept.select("run_id", "note").distinct().collect() == [(9000, "new column")]
+
+
+def test_vessel_pools_are_ranked_in_several_tasks(spark):
+    registry = spark.range(1000).selectExpr(
+        "id * 7 % 1000 AS imo_number", "id AS mmsi", "'V' AS vessel_name", "id * 200 AS dwt", "0D AS lat", "0D AS lon", "'estimated' AS position_source")
+    rows = vessels.vessel_pools(registry).withColumn("task", F.spark_partition_id()).where("pool = 'ALL'").collect()
+    assert sorted((r.slot, r.imo_number, r.pool_size) for r in rows) == [(i, i, 1000) for i in range(1000)]
+    assert len({r.task for r in rows}) > 1
