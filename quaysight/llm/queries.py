@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaysight.llm import (
-    bpe, decontaminate, ngram_join, pii, quality, repeats, sharding, token_rollup, toxicity, url_filter,
+    bpe, decontaminate, ngram_join, pii, quality, repeats, sharding, token_rollup, toxicity, url_filter, vector_codes,
 )
 from quaysight.llm.store import landed
 from quaysight.sources.lake import Lake
@@ -118,3 +119,13 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return bpe.decode(encoded, vocab).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def vector_compression(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight-byte codes of all embeddings, with their error alone and per label, and a digest of the codebooks."""
+    coded, books = vector_codes.compress(table(spark, folder, "embeddings"))
+    coded = landed(coded.select("row.vec_id", "row.label", F.lower(F.hex("code")).alias("code"), "error"), "vector-codes")
+    labels = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
