@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaysight.llm import (
-    bpe, decontaminate, ngram_join, pii, quality, repeats, sharding, token_rollup, toxicity, url_filter, vector_codes,
+    bpe, decontaminate, language_model, ngram_join, pii, quality, repeats, sharding, token_rollup, toxicity, url_filter,
+    vector_codes,
 )
 from quaysight.llm.store import landed
 from quaysight.sources.lake import Lake
@@ -129,3 +130,13 @@ def vector_compression(spark: SparkSession, folder: str) -> DataFrame:
     digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
     return coded.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
         "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is by word counts and by a language model; a seventh of them is held out from both."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = lambda doc_id: F.pmod(F.crc32(doc_id.cast("string")), F.lit(7)) == 2
+    model = language_model.train(docs.where(~held_out(F.col("doc_id"))))
+    return language_model.score(docs, model).select(
+        "row.doc_id", held_out(F.col("row.doc_id")).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.known.tokens).cast("long").alias("train_tokens"), "base_score", "score")
