@@ -5,7 +5,7 @@ words are symbols of their own; all others share symbols by their last letters.
 probability is that of its symbol, given the tokens before it, times the share of the word in its symbol. The
 symbol's probability is factored into two small softmaxes, one over classes of symbols and one over the
 members of the class. Both add up weights of features hashed to rows of a table: the last word, the last two
-words together, and each of the two words before the last alone (skips).
+words together, and the word before the last alone (a skip).
 
 Training reads every text once, in a few rounds that share the texts out. In a round, each task starts from the
 common weights, takes gradient steps on its own texts, and returns how far it moved each row of weights. The
@@ -25,14 +25,15 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 from quaysight.llm.store import landed, text_batches
 from quaysight.llm.words import Texts, blocks, signed, split_words
 
-CLASSES = MEMBERS = 64
+CLASSES = MEMBERS = 32
 OWN = (CLASSES - 1) * MEMBERS  # symbols of single words, the end of a text among them; the last class is for endings
 START = CLASSES * MEMBERS  # stands before a text's first word
 END = -1  # the word that ends every text; no fingerprint of a real word is negative
 AT_HAND = 1 << 16  # frequent words that every task holds; the others' counts are joined
 CLASS_ROWS, MEMBER_ROWS = 1 << 14, 1 << 15  # rows of weights, whose number is a power of two
 ROUNDS = 2
-STEP_TOKENS = 2048
+TASK_TOKENS = 1 << 22  # of all texts; a task returns a table of weights, so many small tasks would return much
+STEP_TOKENS, SCORED_TOKENS = 1 << 15, 1 << 18  # taken at once; contexts that repeat among them are worked out once
 RATE = 0.3
 MERGED_ROWS = 1 << 10  # rows of weights that are averaged together
 
@@ -107,7 +108,7 @@ def train(texts: DataFrame, text: str = "text") -> Model:
     known = _untrained(counts)
     for k in range(ROUNDS):
         share = texts.where(F.pmod(F.xxhash64("text", F.lit("round")), F.lit(ROUNDS)) == k)
-        known.weights = known.weights + _moves(share, known)
+        known.weights = known.weights + _moves(share.coalesce(max(1, known.tokens // TASK_TOKENS)), known)
     return Model(counts, known)
 
 
@@ -127,7 +128,7 @@ def _untrained(counts: DataFrame) -> Known:
     total = mass.sum(1, keepdims=True)
     order = np.argsort(word)
     return Known(int(tokens.sum() + n[:OWN].sum()), int(types.sum() + (n[:OWN] > 0).sum()), tokens, types, word[order], n[order], symbol[order],
-                 np.log(total[:, 0] / total.sum()).astype(np.float32), np.log(mass / total).astype(np.float32),
+                 np.log(np.maximum(total[:, 0] / total.sum(), 1e-30)).astype(np.float32), np.log(mass / total).astype(np.float32),
                  np.zeros((CLASS_ROWS + MEMBER_ROWS, MEMBERS), np.float32))
 
 
@@ -143,38 +144,46 @@ def _sequence(own: Texts, model: Known):
     return symbols, first + np.arange(len(first)), place, word, ending, np.where(known, at, -1)
 
 
-def _features(symbols: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of weights that speak for the class and for the member of each token: (features, tokens)."""
+def _contexts(symbols: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The last two symbols before each token as one number."""
     before = []
-    for back in (1, 2, 3):
+    for back in (1, 2):
         shifted = np.full(len(symbols), START)
         shifted[back:] = symbols[:-back]
         for k in range(back):
             shifted[np.minimum(first[:-1] + k, first[1:] - 1)] = START
-        before.append(shifted.astype(np.uint64))
-    last, second, third = before
-    contexts = [last, (last << np.uint64(13)) | second | np.uint64(1 << 40), second | np.uint64(2 << 40), third | np.uint64(3 << 40)]
-    group = (symbols // MEMBERS).astype(np.uint64) << np.uint64(48)
-    row = lambda x, rows: (((x + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(65 - rows.bit_length())).astype(np.int32)
-    return (np.stack([row(c, CLASS_ROWS) for c in contexts]),
-            np.stack([row(c | group, MEMBER_ROWS) + CLASS_ROWS for c in contexts[:3]]))
+        before.append(shifted)
+    return (before[1] << 12) | before[0]
 
 
-def _softmax(weights: np.ndarray, bias: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    scores = bias + weights[rows[0]]
+def _rows(context: np.ndarray, group: np.ndarray | None = None) -> list[np.ndarray]:
+    """Rows of weights that speak in a context for the class or, given the class, for its member."""
+    last, pair, skip = context & 0xFFF, context | 1 << 40, (context >> 12) | 2 << 40
+    size, start = (CLASS_ROWS, 0) if group is None else (MEMBER_ROWS, CLASS_ROWS)
+    key = lambda x: (x if group is None else x | group << 48).astype(np.uint64) + np.uint64(1)
+    hashed = lambda x: (key(x) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(65 - size.bit_length())
+    return [hashed(x).astype(np.int32) + start for x in (last, pair, skip)]
+
+
+def _softmax(weights: np.ndarray, bias: np.ndarray, rows: list[np.ndarray]) -> np.ndarray:
+    scores = bias + np.take(weights, rows[0], 0)
     for r in rows[1:]:
-        scores += weights[r]
-    scores -= scores.max(1, keepdims=True)
-    np.exp(scores, out=scores)
+        scores += np.take(weights, r, 0)
+    np.exp(np.minimum(scores, 80, out=scores), out=scores)
     scores /= scores.sum(1, keepdims=True)
     return scores
 
 
-def _factors(model: Known, symbols: np.ndarray, rows: tuple[np.ndarray, np.ndarray], part: slice):
-    """For both softmaxes: its probabilities, the outcomes, and the rows that spoke."""
-    group, member = np.divmod(symbols[part], MEMBERS)
-    yield _softmax(model.weights, model.class_bias, rows[0][:, part]), group, rows[0][:, part]
-    yield _softmax(model.weights, model.member_bias[group], rows[1][:, part]), member, rows[1][:, part]
+def _factors(model: Known, symbols: np.ndarray, context: np.ndarray):
+    """For both softmaxes: probabilities, one line for each different context; each token's line and outcome; the rows that spoke."""
+    group, member = np.divmod(symbols, MEMBERS)
+    contexts, line = np.unique(context, return_inverse=True)
+    rows = _rows(contexts)
+    yield _softmax(model.weights, model.class_bias, rows), line, group, rows
+    different, line = np.unique(line * CLASSES + group, return_inverse=True)
+    place, group = np.divmod(different, CLASSES)
+    rows = _rows(contexts[place], group)
+    yield _softmax(model.weights, model.member_bias[group], rows), line, member, rows
 
 
 def _moves(texts: DataFrame, model: Known) -> np.ndarray:
@@ -184,26 +193,29 @@ def _moves(texts: DataFrame, model: Known) -> np.ndarray:
         seen, square = np.zeros(len(own.weights), np.int64), np.full(len(own.weights), 1e-2, np.float32)
         for _, block in blocks(batches):
             symbols, first, *_ = _sequence(block, own)
-            rows = _features(symbols, first)
+            context = _contexts(symbols, first)
             for at in range(0, len(symbols), STEP_TOKENS):
-                for p, outcome, spoke in _factors(own, symbols, rows, slice(at, at + STEP_TOKENS)):
-                    p[np.arange(len(p)), outcome] -= 1
-                    _descend(own.weights, square, seen, p, spoke)
+                for p, line, outcome, rows in _factors(own, symbols[at:at + STEP_TOKENS], context[at:at + STEP_TOKENS]):
+                    n = np.bincount(line, minlength=len(p))
+                    p *= n[:, None]
+                    p -= np.bincount(line * MEMBERS + outcome, minlength=p.size).reshape(p.shape)
+                    _descend(own.weights, square, seen, p, n, np.concatenate(rows))
         if seen.any():
             moved = own.weights - model.weights
             for at in range(0, len(seen), MERGED_ROWS):
-                n = seen[at:at + MERGED_ROWS]
-                yield _columns(([at], [n.tobytes()], [(moved[at:at + MERGED_ROWS] * n[:, None]).astype(np.float32).tobytes()]), ("at", "n", "moved"))
+                part = slice(at, at + MERGED_ROWS)
+                yield _columns(([at], [seen[part].astype(np.int32).tobytes()], [moved[part].astype(np.float16).tobytes()]), ("at", "n", "moved"))
 
     def merge(batches):
-        total: dict[int, list[np.ndarray]] = {}
+        total: dict[int, tuple] = {}
         for batch in batches:
             for at, n, moved in zip(*(batch.column(c) for c in ("at", "n", "moved"))):
-                new = np.frombuffer(n.as_buffer(), np.int64), np.frombuffer(moved.as_buffer(), np.float32).astype(np.float64)
+                n = np.frombuffer(n.as_buffer(), np.int32).astype(np.float64)[:, None]
+                moved = np.frombuffer(moved.as_buffer(), np.float16).reshape(-1, MEMBERS) * n
                 old = total.get(at.as_py(), (0, 0))
-                total[at.as_py()] = [old[0] + new[0], old[1] + new[1]]
+                total[at.as_py()] = (old[0] + n, old[1] + moved)
         for at, (n, moved) in total.items():
-            mean = moved.reshape(-1, MEMBERS) / np.maximum(n, 1)[:, None]
+            mean = moved / np.maximum(n, 1)
             yield _columns(([at], [mean.astype(np.float32).tobytes()]), ("at", "moved"))
 
     moves = texts.mapInArrow(run, "at long, n binary, moved binary").repartition("at").mapInArrow(merge, "at long, moved binary").collect()
@@ -213,20 +225,23 @@ def _moves(texts: DataFrame, model: Known) -> np.ndarray:
     return out
 
 
-def _descend(weights: np.ndarray, square: np.ndarray, seen: np.ndarray, gradient: np.ndarray, rows: np.ndarray) -> None:
-    """One step down for the rows that spoke; rows that have moved far take shorter steps."""
-    flat = rows.ravel()
-    order = np.argsort(flat)
-    start = np.flatnonzero(np.append(True, np.diff(flat[order]) != 0))
-    row = flat[order[start]]
-    total = np.add.reduceat(gradient[order % len(gradient)], start, axis=0)
-    seen[row] += np.diff(np.append(start, len(flat)))
+def _descend(weights: np.ndarray, square: np.ndarray, seen: np.ndarray, gradient: np.ndarray, n: np.ndarray, rows: np.ndarray) -> None:
+    """One step down for the rows that spoke, with n tokens behind each line; rows that have moved far take shorter steps."""
+    order = np.argsort(rows.astype(np.uint16), kind="stable")  # row numbers fit, and short integers sort faster
+    rows, line = rows[order], order % len(gradient)
+    start = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+    row = rows[start]
+    # numpy adds fastest along lines, and two weights at once as one complex number.
+    by_weight = np.ascontiguousarray(np.take(gradient.view(np.complex64), line, 0).T)
+    total = np.ascontiguousarray(np.add.reduceat(by_weight, start, axis=1).T).view(np.float32)
+    seen[row] += np.add.reduceat(n[line], start)
     square[row] += np.einsum("ij,ij->i", total, total) / MEMBERS
-    weights[row] -= RATE / np.sqrt(square[row])[:, None] * total
+    total *= (RATE / np.sqrt(square[row]))[:, None]
+    weights[row] = np.take(weights, row, 0) - total
 
 
 def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
-    """Returns row (the input row as a struct), n_tokens, n_known, base_score and score.
+    """Returns row (the input row without its text, as a struct), n_tokens, n_known, base_score and score.
 
     Both scores are log10 probabilities of the whole text with its end: base_score by word counts alone, with one
     added to each count and one place for all unknown words; score by the model, which treats the words of an
@@ -242,11 +257,11 @@ def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
         within = np.where(model.symbol < OWN, 0, np.log10((model.n + 1) / ending_total[model.symbol % MEMBERS]))
         for batch, block in blocks(batches):
             symbols, first, place, word, ending, at = _sequence(block, model)
-            rows = _features(symbols, first)
+            context = _contexts(symbols, first)
             chance = np.zeros(len(symbols))
-            for k in range(0, len(symbols), STEP_TOKENS):
-                for p, outcome, _ in _factors(model, symbols, rows, slice(k, k + STEP_TOKENS)):
-                    chance[k:k + STEP_TOKENS] += np.log10(np.maximum(p[np.arange(len(p)), outcome], 1e-30))
+            for k in range(0, len(symbols), SCORED_TOKENS):
+                for p, line, outcome, _ in _factors(model, symbols[k:k + SCORED_TOKENS], context[k:k + SCORED_TOKENS]):
+                    chance[k:k + SCORED_TOKENS] += np.log10(np.maximum(p[line, outcome], 1e-30))
             plain = np.full(len(symbols), base[0])  # the end of a text is the first word at hand
             hand = at >= 0
             plain[place] = np.where(hand, base[at], 0)
@@ -263,10 +278,10 @@ def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
 
     text_batches(docs.sparkSession)
     words = ArrayType(StructType().add("word", "long").add("ending", "long"))
-    schema = StructType([StructField("row", docs.schema)])
+    schema = StructType([StructField("row", docs.drop(text).schema)])
     for name, kind in zip(names, ("long", "long", "double", "double", words)):
         schema = schema.add(name, kind)
-    found = docs.select(F.struct(*docs.columns).alias("row"), F.col(text).alias("text")).mapInArrow(run, schema)
+    found = docs.select(F.struct(*docs.drop(text).columns).alias("row"), F.col(text).alias("text")).mapInArrow(run, schema)
     found = landed(found.withColumn("place", F.monotonically_increasing_id()), "partly-scored")
     rest = found.select("place", F.explode("rest").alias("w")).select("place", "w.*").groupBy("place", "word", "ending").agg(F.count("*").alias("times"))
     of_ending = F.element_at(F.array(*map(F.lit, ending_total.tolist())), F.col("ending").cast("int") + 1)
