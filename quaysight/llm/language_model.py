@@ -113,8 +113,15 @@ def train(texts: DataFrame, text: str = "text") -> Model:
 
 
 def _untrained(counts: DataFrame) -> Known:
-    top = counts.orderBy(F.col("word") != END, F.desc("n"), "word").limit(AT_HAND).collect()
-    top = top or [{"word": END, "ending": 0, "n": 0}]
+    level = F.floor(F.log2("n") * 16)  # words are taken by levels of frequency, from the top, so none need sorting
+    least, taken = None, 1
+    for r in sorted(counts.groupBy(level.alias("level")).agg(F.count("*").alias("words")).collect(), reverse=True):
+        taken += r["words"]
+        if taken > AT_HAND:
+            break
+        least = r["level"]
+    top = counts.where((F.col("word") == END) | (level >= F.lit(least))).collect()  # AT_HAND words at most
+    top = sorted(top, key=lambda r: (r["word"] != END, -r["n"], r["word"])) or [{"word": END, "ending": 0, "n": 0}]
     word, ending, n = (np.array([r[c] for r in top], np.int64) for c in ("word", "ending", "n"))
     symbol = np.where(np.arange(len(word)) < OWN, np.arange(len(word)), OWN + ending)
     own = counts.join(F.broadcast(counts.sparkSession.createDataFrame([(int(w),) for w in word[:OWN]], "word long")), "word", "left_anti")
