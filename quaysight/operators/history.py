@@ -47,6 +47,27 @@ def retain_history(history: DataFrame, as_of: datetime, retention_days: int | No
     return recent.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= cap).drop("_n")
 
 
+def retention_cuts(recent: DataFrame, max_snapshots: int) -> DataFrame:
+    """Where the history of containers with more than `max_snapshots` rows is cut: container_id, cut (run, ts, equal).
+
+    Rows older than the cut go, and of those at the cut itself `equal` stay.
+    """
+    over = recent.groupBy("container_id").count().where(F.col("count") > max_snapshots)
+    newest = Window.partitionBy("container_id").orderBy(F.col("run").desc(), F.col("ts").desc())
+    top = recent.join(over, "container_id", "left_semi").select("container_id", "run", "ts", F.row_number().over(newest).alias("n"))
+    return (top.where(F.col("n") <= max_snapshots).groupBy("container_id", "run", "ts").agg(F.count("*").alias("equal"))
+            .groupBy("container_id").agg(F.min(F.struct("run", "ts", "equal")).alias("cut")))
+
+
+def within_cuts(rows: DataFrame, cuts: DataFrame) -> DataFrame:
+    """The rows that `retention_cuts` keeps; only rows at a cut are counted."""
+    at, cut = F.struct("run", "ts"), F.struct("cut.run", "cut.ts")
+    joined = rows.join(cuts, "container_id", "left")
+    equal = Window.partitionBy("container_id").orderBy("run")
+    return joined.where(F.col("cut").isNull() | (at > cut)).select(*rows.columns).unionByName(
+        joined.where(at == cut).withColumn("n", F.row_number().over(equal)).where(F.col("n") <= F.col("cut.equal")).select(*rows.columns))
+
+
 SNAPSHOT_FIELDS = ("ts", "run", "stage", "dtl", "status", "burn", "pct")
 
 

@@ -1,14 +1,12 @@
 """Escalation alert jobs.
 
-The alert state is a keyed table. The hourly run reads the last committed state
-(or the landed alert log on the first run), writes the new state and the digest
-outbox as new versions, so a rerun at the same clock finds every due container
-already alerted and queues nothing.
+The alert state is a keyed table. The hourly run reads the last committed state (or the landed alert log
+on the first run) and commits the new state together with the alerts and digests that it stands for.
 """
 
 from __future__ import annotations
 
-import time
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,11 +16,10 @@ from quaysight import config
 from quaysight.operators import alerts
 from quaysight.plans.common import Job, gold_frame, log
 from quaysight.session import storage_root
+from quaysight.sources.book import Book
 
 AS_OF = config.DEFAULT_AS_OF
 RUN = config.DEFAULT_RUN
-STATE_TABLE = "alerts/alert_state"
-OUTBOX = "alerts/outbox"
 
 
 def _gold(job: Job, as_of: datetime) -> DataFrame:
@@ -79,25 +76,31 @@ def update_alert_state(spark: SparkSession, base_dir: str, as_of: datetime = AS_
     return spark.read.parquet(job.lake.write(alerts.update_alert_state(cleared, routed, as_of), "alerts/updated_log"))
 
 
+def queue_alerts(book: Book, gold: DataFrame, state: DataFrame, routes: DataFrame, as_of: datetime, run: int) -> DataFrame:
+    """Queue an alert for every container that is due and take it into the alert state; returns what was queued.
+
+    `queued` has one row for each container and alert. The digests and the alert state are both derived from
+    the rows written there, and all three take effect with the book's next page. So each container
+    marked as alerted is in exactly one digest.
+    """
+    overdue = book.write(alerts.overdue(gold), "overdue")
+    cleared = alerts.clear_resolved_alerts(overdue, state)
+    due = alerts.route_owners(alerts.escalations_due(overdue, cleared, as_of), routes)
+    of_run = {"alerted_at": F.lit(as_of).cast("timestamp"), "run_id": F.lit(run), "digest": F.lit(uuid.uuid4().hex)}
+    queued = book.write(due.withColumns(of_run), "queued", add=True)
+    book.write(alerts.owner_digests(queued).withColumns(of_run), "digests", add=True)
+    book.write(alerts.update_alert_state(cleared, queued, as_of), "alert_state")
+    return queued
+
+
 def escalation_alert_run(spark: SparkSession, base_dir: str, as_of: datetime = AS_OF, run: int = RUN) -> DataFrame:
-    """Clear, find, route and digest; queue the digests, then replace the alert state.
+    """Clear, find, route and queue; returns what is queued for as_of, one digest per owner.
 
-    The outbox is only ever added to. A repeated run finds its containers alerted already, queues nothing
-    more and returns the digests that the run has queued.
+    A repeated run finds its containers alerted already and queues only what later data adds.
     """
     job = Job(spark, base_dir)
-    storage_root(spark)
-    state = job.lake.read(STATE_TABLE) if job.lake.exists(STATE_TABLE) else job.tables.alert_log
-    cleared, routed = _routed(job, as_of, state)
-    routed = routed.checkpoint(eager=True)
-    digests = alerts.owner_digests(routed)
-    if job.lake.has_partitioned(OUTBOX):
-        queued = job.lake.read_partitioned(OUTBOX).where(F.col("run_id") == run)
-        digests = digests.join(queued.select("owner_email"), "owner_email", "left_anti").select(*digests.columns)
-    columns = digests.columns
-    added = {"queued_at": F.lit(as_of), "run_id": F.lit(run), "attempt": F.lit(time.time_ns())}
-    job.lake.append_partitions(digests.withColumns(added), OUTBOX, ("run_id", "attempt"))
-    job.lake.write(alerts.update_alert_state(cleared, routed, as_of), STATE_TABLE)
-    if not job.lake.has_partitioned(OUTBOX):
-        return digests.limit(0)
-    return job.lake.read_partitioned(OUTBOX).where(F.col("run_id") == run).select(*columns)
+    book = Book(job.lake, "alerts")
+    state = book.read("alert_state")
+    queue_alerts(book, _gold(job, as_of), job.tables.alert_log if state is None else state, job.tables.owner_routes, as_of, run)
+    book.commit(as_of=as_of.isoformat())
+    return alerts.owner_digests(book.read("queued").where(F.col("alerted_at") == F.lit(as_of)))

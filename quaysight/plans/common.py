@@ -6,6 +6,7 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quaysight.operators.clean import clean_ais, clean_contracts, dedup_events, first_ping_per_vessel, latest_event
 from quaysight.operators.joins import join_vessel_position, join_voyage_state, label_dimensions, merge_silver
@@ -32,6 +33,11 @@ class Job:
         return self._lake
 
 
+def fingerprint(table: DataFrame) -> str:
+    """Tells whether a table's rows have changed, in one pass and whatever their order."""
+    return str(tuple(table.agg(F.count("*"), F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))).first()))
+
+
 def silver_frame(t: Tables) -> DataFrame:
     """Silver: latest event per container, its vessel's first clean ping, its current contract."""
     ports = t.port_codes

@@ -3,44 +3,90 @@
 from __future__ import annotations
 
 import time
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quaysight import config
+from quaysight.functions.times import as_of_literal
 from quaysight.operators import history
 from quaysight.operators.voyage import HISTORY_COLUMNS
-from quaysight.plans.common import Job, gold_frame, log
+from quaysight.plans.common import Job, fingerprint, gold_frame, log
 from quaysight.session import storage_root
+from quaysight.sources.book import Book
 
 AS_OF = config.DEFAULT_AS_OF
 RUN = config.DEFAULT_RUN
 APPENDED = "history/appended_snapshots"
+SNAPSHOTS = "snapshots"
 
 
 def append_snapshots(spark: SparkSession, base_dir: str, as_of: datetime = AS_OF, run: int = RUN) -> DataFrame:
     return history.append_snapshots(gold_frame(Job(spark, base_dir).tables, as_of, run), as_of, run)
 
 
-def _retained_with_counts(job: Job, rows: DataFrame, as_of: datetime, appended: int | None = None) -> DataFrame:
+def _retained_with_counts(job: Job, rows: DataFrame, as_of: datetime, appended: int) -> DataFrame:
     """Apply retention, log how many rows were appended and pruned and how many containers are tracked."""
     obs_in, obs_out = Observation("history_in"), Observation("history_kept")
     counted = rows.observe(obs_in, F.count(F.lit(1)).alias("rows"))
-    kept = history.retain_history(counted, as_of).observe(
-        obs_out, F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("container_id").alias("tracked"))
+    kept = history.retain_history(counted, as_of).observe(obs_out, F.count(F.lit(1)).alias("rows"))
     storage_root(job.spark)
     kept = kept.checkpoint(eager=True)
-    log.info("history appended=%s pruned=%s tracked=%s", appended, obs_in.get["rows"] - obs_out.get["rows"], obs_out.get["tracked"])
+    log.info("history appended=%s pruned=%s tracked=%s", appended, obs_in.get["rows"] - obs_out.get["rows"],
+             kept.select("container_id").distinct().count())
     return kept.select(*HISTORY_COLUMNS)
 
 
+def retain_days(book: Book, as_of: datetime) -> int:
+    """Apply retention to a history kept by date and return how many rows went.
+
+    Whole days before the limit are left out unread. Of the others, only days that lose rows are written again.
+    """
+    rules = config.SETTINGS.history
+    since = as_of - timedelta(days=rules.retention_days)
+    old = [d for d in book.days(SNAPSHOTS) if d < str(since.date())]
+    gone = book.read_days(SNAPSHOTS, old).count() if old else 0
+    for day in old:
+        del book.tables[f"{SNAPSHOTS}/{day}"]
+    rows = book.read_days(SNAPSHOTS)
+    if rows is None:
+        return gone
+    recent = rows.where(F.col("ts") >= as_of_literal(since))
+    storage_root(rows.sparkSession)
+    kept = history.within_cuts(recent, history.retention_cuts(recent, rules.max_snapshots).checkpoint(eager=True))
+    per_day = lambda df: {str(r["day"]): r["count"] for r in df.groupBy(F.to_date("ts").alias("day")).count().collect()}
+    before, after = per_day(rows), per_day(kept)
+    changed = [d for d in before if after.get(d, 0) < before[d]]
+    if changed:
+        again = kept.withColumn("snap_date", F.to_date("ts")).where(F.col("snap_date").cast("string").isin(changed))
+        for day in changed:
+            del book.tables[f"{SNAPSHOTS}/{day}"]
+        book.write_days(again, SNAPSHOTS, "snap_date")
+    return gone + sum(before.values()) - sum(after.values())
+
+
+def add_snapshots(book: Book, rows: DataFrame) -> None:
+    book.write_days(rows.where("ts is not null").select(*HISTORY_COLUMNS).withColumn("snap_date", F.to_date("ts")), SNAPSHOTS, "snap_date", add=True)
+
+
 def retain_history(spark: SparkSession, base_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The retained history, also written as a new version of the table, by date."""
+    """The retained history. It is kept by date, and a later run writes only dates again from which rows go.
+
+    Another history, or a time before the last run's, starts from the input table.
+    """
     job = Job(spark, base_dir)
-    kept = _retained_with_counts(job, job.tables.container_history, as_of)
-    job.lake.write(kept.withColumn("snap_date", F.to_date("ts")), "history/retained", partition_by=("snap_date",))
-    return kept
+    book = Book(job.lake, "retained")
+    source = fingerprint(job.tables.container_history)
+    if book.facts.get("source") != source or book.facts["as_of"] > as_of.isoformat():
+        book.tables = {}
+        add_snapshots(book, job.tables.container_history)
+    pruned = retain_days(book, as_of)
+    book.commit(source=source, as_of=as_of.isoformat())
+    kept = book.read_days(SNAPSHOTS)
+    kept = kept if kept is not None else job.tables.container_history.limit(0)
+    log.info("history pruned=%s tracked=%s", pruned, kept.select("container_id").distinct().count())
+    return kept.select(*HISTORY_COLUMNS)
 
 
 def appended_history(job: Job) -> DataFrame:

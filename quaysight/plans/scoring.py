@@ -15,7 +15,7 @@ from quaysight import config
 from quaysight.functions import rules
 from quaysight.functions.times import as_of_literal
 from quaysight.operators import clean
-from quaysight.operators.joins import SILVER_COLUMNS, join_vessel_position, join_voyage_state, label_dimensions
+from quaysight.operators.joins import SILVER_COLUMNS, join_vessel_position, join_voyage_state, label_dimensions, merge_silver
 from quaysight.operators.risk import GOLD_COLUMNS, priority_order
 from quaysight.plans.common import Job, gold_frame, log, silver_frame
 
@@ -84,12 +84,15 @@ def silver_clean_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     job = Job(spark, base_dir)
     t = job.tables
-    obs = {name: Observation(name) for name in ("events_in", "events_deduped", "pings_in", "pings_kept")}
+    obs = {name: Observation(name) for name in ("events_in", "events_deduped", "pings_in", "pings_kept", "contracts_in", "contracts_kept")}
     events = t.terminal_events.observe(obs["events_in"], F.count(F.lit(1)).alias("rows"))
     deduped = clean.dedup_events(events, t.port_codes).observe(obs["events_deduped"], F.count(F.lit(1)).alias("rows"))
     pings = t.ais_pings.observe(obs["pings_in"], F.count(F.lit(1)).alias("rows"))
     kept = clean.clean_ais(pings, t.port_codes).observe(obs["pings_kept"], F.count(F.lit(1)).alias("rows"))
-    silver = silver_frame_from(t, deduped, kept).select(*SILVER_COLUMNS)
+    contracts = t.lease_contracts.observe(obs["contracts_in"], F.count(F.lit(1)).alias("rows"))
+    current = clean.clean_contracts(contracts, t.port_codes).observe(obs["contracts_kept"], F.count(F.lit(1)).alias("rows"))
+    positioned = join_vessel_position(clean.latest_event(deduped), clean.first_ping_per_vessel(kept))
+    silver = merge_silver(positioned, current).select(*SILVER_COLUMNS)
     path = job.lake.write(silver, "silver/merged_containers")
     written = spark.read.parquet(path)
     job.lake.write(written, "silver/merged_containers_json", fmt="json")
@@ -98,15 +101,6 @@ def silver_clean_run(spark: SparkSession, base_dir: str) -> DataFrame:
     return written
 
 
-def silver_frame_from(t, deduped: DataFrame, kept_pings: DataFrame) -> DataFrame:
-    from quaysight.operators.joins import merge_silver
-
-    latest = clean.latest_event(deduped)
-    pings = clean.first_ping_per_vessel(kept_pings)
-    contracts = clean.clean_contracts(t.lease_contracts, t.port_codes)
-    return merge_silver(join_vessel_position(latest, pings), contracts)
-
-
 def join_voyage_state_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Job(spark, base_dir).tables
     return join_voyage_state(silver_frame(t), t.voyage_state).select(

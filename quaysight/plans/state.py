@@ -1,22 +1,24 @@
 """Voyage state jobs: the hourly tick, its ledger and closure history, and catch-up.
 
-A tick reads the previous snapshot and writes the next one to a new version
-folder, never over the snapshot it reads. The ledger and the closure history
-are written next, and a run commit record naming all three is written last.
+A tick reads the snapshot that the last one committed and writes the next one to a new folder. The ledger and
+the closing snapshots are written next, and one page of the run's book, which readers go by, names all three.
 """
 
 from __future__ import annotations
 
-import json
+import hashlib
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaysight import config
+from quaysight.functions.times import as_of_literal
 from quaysight.operators import voyage
-from quaysight.plans.common import Job
-from quaysight.session import storage_root
+from quaysight.plans.common import Job, fingerprint
+from quaysight.plans.history import add_snapshots
+from quaysight.sources.book import Book
+from quaysight.sources.tables import Tables
 
 AS_OF = config.DEFAULT_AS_OF
 RUN = config.DEFAULT_RUN
@@ -38,16 +40,51 @@ def accrue_penalty(spark: SparkSession, base_dir: str, as_of: datetime = AS_OF)
     return voyage.accrue_penalty(staged, as_of).select("container_id", "lifecycle_stage", "penalty_accrued_usd")
 
 
-def close_cases(spark: SparkSession, base_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Cases closed at as_of; they leave the written active state and enter the written ledger of closings."""
-    t = _tables(spark, base_dir)
-    lake = Job(spark, base_dir).lake
-    staged = voyage.accrue_penalty(voyage.scheduled_stage(voyage.active(t.voyage_state), as_of), as_of)
-    cases = spark.read.parquet(lake.write(voyage.close_cases(staged, as_of), "closing/cases"))
-    lake.write(cases.where(~F.col("_closed_now")).drop("_closed_now"), "closing/active_state")
-    closed = cases.where(F.col("_closed_now")).select(
-        "container_id", "lifecycle_stage", "completed_at", "closure_reason", "penalty_accrued_usd")
-    return spark.read.parquet(lake.write(closed, "closing/ledger"))
+def advance(book: Book, tables: Tables, as_of: datetime, run: int, step=voyage.tick) -> DataFrame:
+    """Take all open cases to as_of; returns them, those closed now marked by `_closed_now`.
+
+    The first run starts from the input tables, each later one from what the last one committed. Containers that
+    the input holds and the ledger doesn't know yet join. Closed cases are resolved in the ledger, end their journey
+    with a closing snapshot, and are not taken up again. Nothing takes effect before the book's next page.
+    """
+    state, ledger = book.read("voyage_state"), book.read("ledger")
+    if ledger is None:
+        state, ledger = tables.voyage_state, voyage.ledger_from_state(tables.voyage_state)
+    else:
+        new = tables.voyage_state.join(ledger, "container_id", "left_anti")
+        state = state.select(*voyage.STATE_COLUMNS).unionByName(new.select(*voyage.STATE_COLUMNS))
+        ledger = ledger.unionByName(voyage.ledger_from_state(new))
+    ticked = book.write(step(state, tables.port_codes, as_of), "voyage_state")
+    book.write(voyage.upsert_ledger(ledger, voyage.tick_snapshot(ticked), as_of), "ledger")
+    add_snapshots(book, voyage.closure_snapshots(ticked, as_of, run))
+    return ticked
+
+
+def _advanced(job: Job, name: str, as_of: datetime, run: int, step=voyage.tick) -> DataFrame:
+    """Advance the state that the job keeps under `name`, or read the result if as_of has been reached on this input.
+
+    A changed input table, or a time before the last run's, starts anew from the input.
+    """
+    book = Book(job.lake, name)
+    source, at = fingerprint(job.tables.voyage_state), as_of.isoformat()
+    if book.facts.get("source") != source or book.facts["as_of"] > at:
+        book.tables = {}
+    elif book.facts["as_of"] == at:
+        return book.read("voyage_state")
+    ticked = advance(book, job.tables, as_of, run, step)
+    book.commit(source=source, as_of=at)
+    return ticked
+
+
+def _close_only(state: DataFrame, port_codes: DataFrame, as_of: datetime) -> DataFrame:
+    accrued = voyage.accrue_penalty(voyage.scheduled_stage(voyage.active(state), as_of), as_of)
+    return voyage.close_cases(accrued, as_of).withColumn("last_updated", as_of_literal(as_of))
+
+
+def close_cases(spark: SparkSession, base_dir: str, as_of: datetime = AS_OF, run: int = RUN) -> DataFrame:
+    """Cases closed at as_of; they leave the active state, are resolved in the ledger and end their journey."""
+    cases = _advanced(Job(spark, base_dir), "closing", as_of, run, _close_only)
+    return cases.where("_closed_now").select("container_id", "lifecycle_stage", "completed_at", "closure_reason", "penalty_accrued_usd")
 
 
 def estimate_position(spark: SparkSession, base_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -66,21 +103,8 @@ def ticked_state(spark: SparkSession, base_dir: str, as_of: datetime = AS_OF) ->
 
 
 def fleet_state_tick(spark: SparkSession, base_dir: str, as_of: datetime = AS_OF, run: int = RUN) -> DataFrame:
-    """Advance the state to as_of; write snapshot, ledger and closure history, then the commit record."""
-    job = Job(spark, base_dir)
-    t = job.tables
-    storage_root(spark)
-    ticked = voyage.tick(t.voyage_state, t.port_codes, as_of).checkpoint(eager=True)
-    snapshot_path = job.lake.write(voyage.tick_snapshot(ticked), "state/voyage_state")
-    ledger = voyage.upsert_ledger(voyage.ledger_from_state(t.voyage_state), voyage.tick_snapshot(ticked), as_of)
-    ledger_path = job.lake.write(ledger, "state/case_ledger")
-    closures = voyage.closure_snapshots(ticked, as_of, run)
-    closure_path = job.lake.append_partitions(
-        closures.withColumn("run_id", F.lit(run)), "history/closure_snapshots", ("run_id",))
-    commit = {"run": run, "as_of": as_of.isoformat(), "snapshot": snapshot_path, "ledger": ledger_path,
-              "closures": closure_path}
-    job.lake._write_text(f"{job.lake.root}/state/_COMMITTED_run={run}", json.dumps(commit))
-    return spark.read.parquet(snapshot_path).select(*voyage.TICK_COLUMNS)
+    """Advance every open case to as_of; snapshot, ledger and closing snapshots take effect together."""
+    return _advanced(Job(spark, base_dir), "state", as_of, run).select(*voyage.TICK_COLUMNS)
 
 
 def stage_distribution(spark: SparkSession, base_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -130,8 +154,8 @@ def state_catch_up(spark: SparkSession, base_dir: str, as_of: datetime = AS_OF,
     if start.tzinfo is None:
         start = start.replace(tzinfo=config.DEFAULT_AS_OF.tzinfo)
     times = catch_up_times(start, as_of)
-    source = t.voyage_state.agg(F.count("*"), F.sum(F.xxhash64(*t.voyage_state.columns).cast("decimal(38,0)"))).first()
-    prefix = f"state/catch_up/{start.strftime('%Y%m%dT%H%M%S')}-{source[0]}-{source[1]}"
+    source = hashlib.md5(fingerprint(t.voyage_state).encode()).hexdigest()
+    prefix = f"state/catch_up/{start.strftime('%Y%m%dT%H%M%S')}-{source}"
     names = [f"{prefix}/tick-{at.strftime('%Y%m%dT%H%M%S')}" for at in times]
     state = state0.select(*voyage.STATE_COLUMNS)
     first = 0

@@ -58,6 +58,25 @@ class Lake:
         finally:
             stream.close()
 
+    def create_text(self, path: str, text: str) -> None:
+        """Write a file whole or not at all; fails if it exists already."""
+        jvm, jpath = self.spark.sparkContext._jvm, self._path(path)
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        self._write_text(draft, text)
+        files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(jpath.toUri(), self.spark.sparkContext._jsc.hadoopConfiguration())
+        options = self.spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+        try:
+            files.rename(self._path(draft), jpath, options)
+        except Exception:
+            files.delete(self._path(draft), False)
+            raise
+
+    def names(self, path: str) -> list[str]:
+        """Names of what a folder holds; none if it doesn't exist."""
+        jpath = self._path(path)
+        fs = self._fs(jpath)
+        return sorted(f.getPath().getName() for f in fs.listStatus(jpath)) if fs.exists(jpath) else []
+
     def path_exists(self, path: str) -> bool:
         jpath = self._path(path)
         return bool(self._fs(jpath).exists(jpath))

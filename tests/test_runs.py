@@ -1,7 +1,6 @@
 """Jobs that keep state between runs: nothing is lost or doubled when a run is repeated or a table is cut into files."""
 
 import os
-import uuid
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -10,7 +9,6 @@ from pyspark.sql import functions as F
 from quaysight.operators import quality, vessels
 from quaysight.plans import alerts, history, model, publish, reports, scoring, state
 from quaysight.plans.common import Job
-from quaysight.session import storage_root
 from quaysight.streaming import jobs
 
 HOUR = timedelta(hours=1)
@@ -21,16 +19,6 @@ def _same(a, b):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-@pytest.fixture
-def own_copy(spark, data_root):
-    """A folder of the small tables of its own, so that no other test's runs count."""
-    base, folder = os.path.join(data_root, "sf0.001"), f"{storage_root(spark)}/inputs-{uuid.uuid4().hex}"
-    for name in os.listdir(base):
-        if not name.startswith(("documents", "pages", "embeddings", "lineitem", "orders")):
-            spark.read.parquet(os.path.join(base, name)).write.parquet(f"{folder}/{name}")
-    return folder
-
-
 def test_streams_read_folders_of_files_in_any_order(spark, own_copy):
     for table, key in (("terminal_events", "container_id"), ("container_history", "container_id")):
         rows = spark.read.parquet(f"{own_copy}/{table}.parquet")
