@@ -1,4 +1,4 @@
-"""Structured Streaming versions of deduplication, latest event, escalations and refresh.
+"""Structured Streaming versions of deduplication, latest event and refresh.
 
 Every query keeps a checkpoint in the shared storage folder and writes each
 micro-batch to its own output partition with dynamic overwrite, so a replayed
@@ -21,8 +21,8 @@ from quaysight.functions.times import iso_timestamp
 from quaysight.operators import alerts, clean, history, voyage
 from quaysight.operators.risk import GOLD_COLUMNS, priority_order
 from quaysight.plans.common import Job, gold_frame, silver_frame
-from quaysight.sources.lake import Lake
-from quaysight.sources.tables import SCHEMAS, table_path
+from quaysight.sources.tables import SCHEMAS
+from quaysight.streaming.files import new_files, partition_sink, run_available
 
 AS_OF = config.DEFAULT_AS_OF
 RUN = config.DEFAULT_RUN
@@ -31,30 +31,6 @@ DEDUP_COLUMNS = ("ingest_seq", "container_id", "event_type", "event_ts", "port_l
                  "port_congestion", "terminal_code")
 
 
-def _stream(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
-    """New files of one input table: those of its folder, or single files that follow its name.
-
-    All files that wait are taken in one batch, so rows are never late because of how a table was cut into files.
-    """
-    path = table_path(base_dir, table)
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if Lake(spark, base_dir).is_folder(path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{table}*.parquet").parquet(base_dir)
-
-
-def _run_available(query_builder, checkpoint: str) -> None:
-    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
-
-
-def _partition_sink(job: Job, name: str, transform=None):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch) if transform else batch
-        job.lake.append_partitions(out.withColumn("batch_id", F.lit(batch_id)), name, ("batch_id",))
-    return write
-
-
 # ---------------------------------------------------------------- deduplicated events
 def _parsed_events(events: DataFrame) -> DataFrame:
     return events.select(
@@ -66,7 +42,7 @@ def _parsed_events(events: DataFrame) -> DataFrame:
 def _dedup_parts(job: Job, lateness: str) -> tuple[DataFrame, DataFrame]:
     """Windows that are final, from the stored table, and the current reading of those still open."""
     ports = job.tables.port_codes
-    parsed = _parsed_events(_stream(job.spark, job.base_dir, "terminal_events"))
+    parsed = _parsed_events(new_files(job.spark, job.base_dir, "terminal_events"))
     cols = parsed.columns
     windows = (
         parsed.withWatermark("event_ts", lateness)
@@ -78,7 +54,7 @@ def _dedup_parts(job: Job, lateness: str) -> tuple[DataFrame, DataFrame]:
     def finish(df: DataFrame) -> DataFrame:
         return standardize_ports(df, ports, {"port_id": "port_locode"}).select(*DEDUP_COLUMNS)
 
-    _run_available(windows.writeStream.outputMode("append").foreachBatch(_partition_sink(job, DEDUP_TABLE, finish)),
+    run_available(windows.writeStream.outputMode("append").foreachBatch(partition_sink(job, DEDUP_TABLE, finish)),
                    f"{job.lake.root}/stream/_checkpoints/dedup_events")
     bucket = F.floor(F.unix_micros("event_ts") / F.lit(300_000_000))
     batch = _parsed_events(job.tables.terminal_events)
@@ -136,69 +112,11 @@ def stream_latest_event(spark: SparkSession, base_dir: str, lateness: str = "7 d
 
     if job.lake.has_partitioned(DEDUP_TABLE):
         stream = spark.readStream.schema(final.schema).parquet(f"{job.lake.root}/{DEDUP_TABLE}")
-        _run_available(stream.writeStream.foreachBatch(merge), f"{job.lake.root}/stream/_checkpoints/latest_event")
+        run_available(stream.writeStream.foreachBatch(merge), f"{job.lake.root}/stream/_checkpoints/latest_event")
     state = _merge_latest(job.lake.read(table) if job.lake.exists(table) else None, still_open)
     return state.select("container_id", *[F.col(c).getField("v").alias(c) for c in LATEST_FIELDS])
 
 
-# ---------------------------------------------------------------- escalations in order of time
-ALERT_COLUMNS = "container_id STRING, alert_us LONG, run INT, escalation_count INT, first_alert_us LONG, dtl DOUBLE"
-
-
-def escalation_walker(overdue_days: float, cooldown_days: float, gap_hours: float):
-    """Raises alerts from rows sorted by (container, time, run); it closes over plain numbers so executors need only pandas."""
-    gap_us = int(gap_hours * 3600 * 1_000_000)
-    cooldown_us = int(cooldown_days * 86400 * 1_000_000)
-    columns = [c.split()[0] for c in ALERT_COLUMNS.split(", ")]
-
-    def walk(frames):
-        """Only the open episode is carried from one frame to the next, so a container may have any number of rows."""
-        import pandas
-
-        container, last = object(), None
-        open_, last_alert, count, first_alert = False, None, 0, None
-        for rows in frames:
-            out = []
-            for r in rows.itertuples(index=False):
-                us, run = int(r.us), int(r.run)
-                if r.container_id != container:
-                    container, last, open_ = r.container_id, None, False
-                if (us, run) == last:
-                    continue
-                if last is not None and us - last[0] > gap_us:
-                    open_ = False
-                overdue = not pandas.isna(r.dtl) and r.dtl <= -overdue_days and r.status != "Resolved"
-                if overdue and not open_:
-                    open_, count, first_alert, last_alert = True, 1, us, us
-                    out.append((container, us, run, count, us, float(r.dtl)))
-                elif overdue and us - last_alert >= cooldown_us:
-                    count, last_alert = count + 1, us
-                    out.append((container, us, run, count, first_alert, float(r.dtl)))
-                open_, last = overdue, (us, run)
-            yield pandas.DataFrame(out, columns=columns)
-
-    return walk
-
-
-def stream_escalations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Alerts from the history snapshot stream with a cooldown; an episode closes on recovery or a gap.
-
-    New snapshots are landed as they arrive, and alerts are raised from all landed ones in order of time. A
-    snapshot that arrives late thus counts where it belongs, however late it is.
-    """
-    job = Job(spark, base_dir)
-    rules = config.SETTINGS.alerts
-    name = "stream/escalation_snapshots"
-    snaps = _stream(spark, base_dir, "container_history").select("container_id", "ts", "run", "dtl", "status")
-    _run_available(snaps.writeStream.foreachBatch(_partition_sink(job, name)), f"{job.lake.root}/stream/_checkpoints/escalation_snapshots")
-    landed = job.lake.read_partitioned(name) if job.lake.has_partitioned(name) else spark.createDataFrame([], snaps.schema)
-    in_order = (landed.where("ts is not null").select("container_id", F.unix_micros("ts").alias("us"), "run", "dtl", "status")
-                .repartition("container_id").sortWithinPartitions("container_id", "us", "run", "dtl", "status"))
-    raised = in_order.mapInPandas(escalation_walker(rules.overdue_days, rules.cooldown_days, rules.episode_gap_hours), ALERT_COLUMNS)
-    return raised.select("container_id", F.timestamp_micros("alert_us").alias("alert_ts"), "run", "escalation_count",
-                         F.timestamp_micros("first_alert_us").alias("first_alert_ts"), "dtl")
-
-
 # ---------------------------------------------------------------- incremental refresh
 FEED_TABLES = ("terminal_events", "ais_pings", "lease_contracts")
 
@@ -225,7 +143,7 @@ def _current_silver(job: Job) -> DataFrame:
     leaves the last table in force, and the next run does its containers again.
     """
     for table in FEED_TABLES:
-        _run_available(_stream(job.spark, job.base_dir, table).writeStream.foreachBatch(_partition_sink(job, f"stream/bronze/{table}")),
+        run_available(new_files(job.spark, job.base_dir, table).writeStream.foreachBatch(partition_sink(job, f"stream/bronze/{table}")),
                        f"{job.lake.root}/stream/_checkpoints/bronze_{table}")
     feeds = {t: _landed(job, t) for t in FEED_TABLES}
     ports = job.tables.port_codes

@@ -1,7 +1,6 @@
 """Streaming jobs equal their batch forms; the ETA model beats the mean predictor; the holdout is time-ordered."""
 
 import os
-from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -26,28 +25,6 @@ def test_incremental_refresh_equals_gold(spark, data_root):
     _same(jobs.incremental_refresh(spark, base), scoring.container_risk(spark, base))
 
 
-def test_stream_escalations_rules(spark, data_root):
-    base = os.path.join(data_root, "sf0.001")
-    alerts = jobs.stream_escalations(spark, base)
-    assert alerts.where(F.col("dtl") > -14).count() == 0
-    assert alerts.where(F.col("escalation_count") < 1).count() == 0
-    assert alerts.groupBy("container_id", "alert_ts", "run").count().where("count > 1").count() == 0
-
-
-def test_late_snapshots_count_where_they_belong(spark, tmp_path):
-    day = lambda d, dtl: ("BOX1", datetime(2026, 1, d), d, dtl, "Open")
-    first, late = [day(1, -20.0), day(3, -20.0)], [day(2, 5.0)]
-    write = lambda rows, folder: spark.createDataFrame(
-        rows, "container_id string, ts timestamp, run int, dtl double, status string").coalesce(1).write.mode("append").parquet(
-            f"{tmp_path}/{folder}/container_history.parquet")
-    alerts = lambda folder: sorted((r.run, r.escalation_count) for r in jobs.stream_escalations(spark, f"{tmp_path}/{folder}").collect())
-    write(first, "parts")
-    alerts("parts")
-    write(late, "parts")
-    write(first + late, "whole")
-    assert alerts("parts") == alerts("whole") == [(1, 1), (3, 1)]
-
-
 def test_time_holdout_is_ordered(spark, data_root):
     base = os.path.join(data_root, "sf0.01")
     split = model.time_holdout(spark, base)
