@@ -45,11 +45,11 @@ def retain_days(book: Book, as_of: datetime) -> int:
     """
     rules = config.SETTINGS.history
     since = as_of - timedelta(days=rules.retention_days)
-    old = [d for d in book.days(SNAPSHOTS) if d < str(since.date())]
-    gone = book.read_days(SNAPSHOTS, old).count() if old else 0
+    old = [d for d in book.parts(SNAPSHOTS) if d < str(since.date())]
+    gone = book.read_parts(SNAPSHOTS, old).count() if old else 0
     for day in old:
         del book.tables[f"{SNAPSHOTS}/{day}"]
-    rows = book.read_days(SNAPSHOTS)
+    rows = book.read_parts(SNAPSHOTS)
     if rows is None:
         return gone
     recent = rows.where(F.col("ts") >= as_of_literal(since))
@@ -62,12 +62,12 @@ def retain_days(book: Book, as_of: datetime) -> int:
         again = kept.withColumn("snap_date", F.to_date("ts")).where(F.col("snap_date").cast("string").isin(changed))
         for day in changed:
             del book.tables[f"{SNAPSHOTS}/{day}"]
-        book.write_days(again, SNAPSHOTS, "snap_date")
+        book.write_parts(again, SNAPSHOTS, "snap_date")
     return gone + sum(before.values()) - sum(after.values())
 
 
 def add_snapshots(book: Book, rows: DataFrame) -> None:
-    book.write_days(rows.where("ts is not null").select(*HISTORY_COLUMNS).withColumn("snap_date", F.to_date("ts")), SNAPSHOTS, "snap_date", add=True)
+    book.write_parts(rows.where("ts is not null").select(*HISTORY_COLUMNS).withColumn("snap_date", F.to_date("ts")), SNAPSHOTS, "snap_date", add=True)
 
 
 def retain_history(spark: SparkSession, base_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -83,7 +83,7 @@ def retain_history(spark: SparkSession, base_dir: str, as_of: datetime = AS_OF)
         add_snapshots(book, job.tables.container_history)
     pruned = retain_days(book, as_of)
     book.commit(source=source, as_of=as_of.isoformat())
-    kept = book.read_days(SNAPSHOTS)
+    kept = book.read_parts(SNAPSHOTS)
     kept = kept if kept is not None else job.tables.container_history.limit(0)
     log.info("history pruned=%s tracked=%s", pruned, kept.select("container_id").distinct().count())
     return kept.select(*HISTORY_COLUMNS)

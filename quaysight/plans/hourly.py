@@ -70,7 +70,7 @@ def _score(job: Job, book: Book, silver: DataFrame, at: datetime) -> None:
     add_snapshots(book, history.append_snapshots(gold, at, run))
     retain_days(book, at)
     cases = ticked.agg(F.count_if(~F.col("_closed_now")).alias("active_cases"), F.count_if("_closed_now").alias("closed_cases")).first()
-    book.commit(scored=at.isoformat(), run=run, counts=counts.get | cases.asDict() | {"history_rows": book.read_days(SNAPSHOTS).count()})
+    book.commit(scored=at.isoformat(), run=run, counts=counts.get | cases.asDict() | {"history_rows": book.read_parts(SNAPSHOTS).count()})
 
 
 def _alert(job: Job, book: Book, at: datetime) -> None:
@@ -87,7 +87,7 @@ def _alert(job: Job, book: Book, at: datetime) -> None:
 
 def fleet_journeys(spark: SparkSession, base_dir: str) -> DataFrame:
     """The journey of each container in the history that the hourly runs keep; a closed case ends with its closing snapshot."""
-    rows = fleet_book(spark, base_dir).read_days(SNAPSHOTS)
+    rows = fleet_book(spark, base_dir).read_parts(SNAPSHOTS)
     if rows is None:
         raise ValueError("no hourly run has been done on this folder")
     return history.container_journey(rows.select(*voyage.HISTORY_COLUMNS))

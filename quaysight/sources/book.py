@@ -35,10 +35,10 @@ class Book:
         self.tables[table] = [*self.tables.get(table, []), path] if add else [path]
         return self.lake.spark.read.parquet(path)
 
-    def write_days(self, rows: DataFrame, table: str, day: str, add: bool = False) -> None:
-        """The same for each value of the column `day`, which names a table of its own; other days stay."""
+    def write_parts(self, rows: DataFrame, table: str, by: str, add: bool = False) -> None:
+        """The same for each value of the column `by`, which becomes a part of the table; other parts stay."""
         path = f"{self.folder}/{table}/{uuid.uuid4().hex}"
-        rows.repartition(day).write.partitionBy(day).parquet(path)
+        rows.repartition(by).write.partitionBy(by).parquet(path)
         for name in self.lake.names(path):
             if "=" in name:
                 part = f"{table}/{name.split('=')[1]}"
@@ -48,10 +48,10 @@ class Book:
         """The rows of a table, or None if there is none."""
         return self._open(self.tables.get(table, []))
 
-    def read_days(self, table: str, days: list[str] | None = None) -> DataFrame | None:
-        return self._open([p for d in (days if days is not None else self.days(table)) for p in self.tables.get(f"{table}/{d}", [])])
+    def read_parts(self, table: str, parts: list[str] | None = None) -> DataFrame | None:
+        return self._open([p for x in (self.parts(table) if parts is None else parts) for p in self.tables.get(f"{table}/{x}", [])])
 
-    def days(self, table: str) -> list[str]:
+    def parts(self, table: str) -> list[str]:
         return sorted(t.split("/")[1] for t in self.tables if t.startswith(f"{table}/"))
 
     def _open(self, paths: list[str]) -> DataFrame | None:

@@ -7,9 +7,7 @@ batch after a restart replaces its own rows instead of adding them again.
 
 from __future__ import annotations
 
-import json
 from datetime import datetime
-from functools import reduce
 from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +17,16 @@ from quaysight import config
 from quaysight.functions.ports import standardize_ports
 from quaysight.functions.times import iso_timestamp
 from quaysight.operators import alerts, clean, history, voyage
+from quaysight.operators.joins import join_vessel_position, merge_silver
 from quaysight.operators.risk import GOLD_COLUMNS, priority_order
-from quaysight.plans.common import Job, gold_frame, silver_frame
+from quaysight.plans.common import Job, fingerprint, gold_frame, silver_frame
+from quaysight.sources.book import Book
 from quaysight.sources.tables import SCHEMAS
 from quaysight.streaming.files import new_files, partition_sink, run_available
 
 AS_OF = config.DEFAULT_AS_OF
 RUN = config.DEFAULT_RUN
+GROUPS = 16  # of containers or vessels, each written as a whole; a large fleet needs thousands
 DEDUP_TABLE = "stream/dedup_events"
 DEDUP_COLUMNS = ("ingest_seq", "container_id", "event_type", "event_ts", "port_locode", "imo_number", "trade_lane",
                  "port_congestion", "terminal_code")
@@ -40,7 +41,7 @@ def _parsed_events(events: DataFrame) -> DataFrame:
 
 
 def _dedup_parts(job: Job, lateness: str) -> tuple[DataFrame, DataFrame]:
-    """Windows that are final, from the stored table, and the current reading of those still open."""
+    """Windows that are final, from the stored table, and those still open, as the stream's state has them."""
     ports = job.tables.port_codes
     parsed = _parsed_events(new_files(job.spark, job.base_dir, "terminal_events"))
     cols = parsed.columns
@@ -54,19 +55,15 @@ def _dedup_parts(job: Job, lateness: str) -> tuple[DataFrame, DataFrame]:
     def finish(df: DataFrame) -> DataFrame:
         return standardize_ports(df, ports, {"port_id": "port_locode"}).select(*DEDUP_COLUMNS)
 
-    run_available(windows.writeStream.outputMode("append").foreachBatch(partition_sink(job, DEDUP_TABLE, finish)),
-                   f"{job.lake.root}/stream/_checkpoints/dedup_events")
-    bucket = F.floor(F.unix_micros("event_ts") / F.lit(300_000_000))
-    batch = _parsed_events(job.tables.terminal_events)
-    latest = batch.agg(F.max("event_ts").alias("hi")).first()["hi"]
-    tail = batch.where(F.col("event_ts") >= F.lit(latest) - F.expr(f"INTERVAL {lateness}") - F.expr("INTERVAL 5 MINUTES"))
-    still_open = tail.groupBy("container_id", "event_type", bucket.alias("_b")).agg(
-        F.min_by(F.struct(*cols), F.struct("event_ts", "ingest_seq")).alias("e"))
-    if not job.lake.has_partitioned(DEDUP_TABLE):
-        return finish(tail.limit(0)), finish(still_open.select("e.*"))
-    final = job.lake.read_partitioned(DEDUP_TABLE).select(*DEDUP_COLUMNS)
-    seen = final.select("container_id", "event_type", bucket.alias("_b"))
-    return final, finish(still_open.join(seen, ["container_id", "event_type", "_b"], "left_anti").select("e.*"))
+    checkpoint = f"{job.lake.root}/stream/_checkpoints/dedup_events"
+    run_available(windows.writeStream.outputMode("append").foreachBatch(partition_sink(job, DEDUP_TABLE, finish)), checkpoint)
+    nothing = finish(_parsed_events(job.tables.terminal_events).limit(0))
+    still_open = nothing
+    if job.lake.path_exists(f"{checkpoint}/state/0"):
+        state = job.spark.read.format("statestore").load(checkpoint)
+        still_open = finish(state.select("value.valueWithExtremumOrdering.*"))
+    final = job.lake.read_partitioned(DEDUP_TABLE).select(*DEDUP_COLUMNS) if job.lake.has_partitioned(DEDUP_TABLE) else nothing
+    return final, still_open
 
 
 def stream_dedup_events(spark: SparkSession, base_dir: str, lateness: str = "7 days") -> DataFrame:
@@ -100,20 +97,26 @@ def _merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     ])
 
 
-def stream_latest_event(spark: SparkSession, base_dir: str, lateness: str = "7 days") -> DataFrame:
-    """Merge final deduplicated messages into a keyed current-event table; open windows are merged on reading."""
+def stream_latest_event(spark: SparkSession, base_dir: str, lateness: str = "7 days", groups: int = GROUPS) -> DataFrame:
+    """Merge final deduplicated messages into a keyed current-event table; open windows are merged on reading.
+
+    The table is kept in groups of containers, and a batch writes only the groups again that it has messages for.
+    """
     job = Job(spark, base_dir)
     final, still_open = _dedup_parts(job, lateness)
-    table = "stream/latest_event"
+    book = Book(job.lake, "latest")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        current = job.lake.read(table) if job.lake.exists(table) else None
-        job.lake.write(_merge_latest(current, batch), table)
+        if batch_id <= book.facts.get("batch", -1):
+            return
+        current = book.read_parts("events", _values(_grouped(batch, book, groups), "group"))
+        book.write_parts(_grouped(_merge_latest(current, batch), book, groups), "events", "group")
+        book.commit(batch=batch_id)
 
     if job.lake.has_partitioned(DEDUP_TABLE):
         stream = spark.readStream.schema(final.schema).parquet(f"{job.lake.root}/{DEDUP_TABLE}")
         run_available(stream.writeStream.foreachBatch(merge), f"{job.lake.root}/stream/_checkpoints/latest_event")
-    state = _merge_latest(job.lake.read(table) if job.lake.exists(table) else None, still_open)
+    state = _merge_latest(book.read_parts("events"), still_open)
     return state.select("container_id", *[F.col(c).getField("v").alias(c) for c in LATEST_FIELDS])
 
 
@@ -121,60 +124,84 @@ def stream_latest_event(spark: SparkSession, base_dir: str, lateness: str = "7 d
 FEED_TABLES = ("terminal_events", "ais_pings", "lease_contracts")
 
 
-def _landed(job: Job, table: str) -> DataFrame:
-    name, schema = f"stream/bronze/{table}", f"{SCHEMAS[table]}, batch_id BIGINT"
-    if not job.lake.has_partitioned(name):
-        return job.spark.createDataFrame([], schema)
-    return job.spark.read.schema(schema).parquet(f"{job.lake.root}/{name}")
+def _land(job: Job, book: Book, table: str, groups: int) -> None:
+    """Take new files of a feed into its groups, and note which groups of containers or vessels they touch."""
+    key = "imo_number" if table == "ais_pings" else "container_id"
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= book.facts.get(table, -1):
+            return
+        rows = _grouped(batch, book, groups, key)
+        book.write_parts(rows, table, "group", add=True)
+        if table == "terminal_events":  # which containers a vessel carries, found by vessel
+            aboard = rows.where("imo_number is not null").select("imo_number", F.col("group").alias("of")).distinct()
+            book.write_parts(_grouped(aboard, book, groups, "imo_number"), "aboard", "group", add=True)
+        waiting = set(book.facts.get(f"new {key}", [])) | set(_values(rows, "group"))
+        book.commit(**{table: batch_id, f"new {key}": sorted(waiting)})
 
-def _touched(feeds: dict[str, DataFrame], fresh: dict[str, DataFrame]) -> DataFrame:
-    """Containers that new rows speak of, directly or through a vessel they were ever reported on."""
-    events = feeds["terminal_events"]
-    aboard = events.join(fresh["ais_pings"].select("imo_number"), "imo_number", "left_semi")
-    rows = [fresh["terminal_events"], fresh["lease_contracts"], aboard]
-    return reduce(DataFrame.union, (r.select("container_id") for r in rows)).where("container_id is not null").distinct()
+    run_available(new_files(job.spark, job.base_dir, table).writeStream.foreachBatch(write), f"{job.lake.root}/stream/_checkpoints/bronze_{table}")
 
 
-def _current_silver(job: Job) -> DataFrame:
-    """Land new feed files, then clean and join again only the containers that they touch.
+def _current_silver(job: Job, groups: int) -> tuple[DataFrame, Book]:
+    """Land new feed files, then clean and join again only the groups of containers that they touch.
 
-    One marker names the Silver table and the batches in it. A run that stops before the marker is written
-    leaves the last table in force, and the next run does its containers again.
+    A group has the containers whose ids have the same hash. New pings touch the groups that their vessels were ever
+    reported for. What is touched is committed with the files, so a run that stops is made up for by the next one.
     """
+    book = Book(job.lake, "refresh")
     for table in FEED_TABLES:
-        run_available(new_files(job.spark, job.base_dir, table).writeStream.foreachBatch(partition_sink(job, f"stream/bronze/{table}")),
-                       f"{job.lake.root}/stream/_checkpoints/bronze_{table}")
-    feeds = {t: _landed(job, t) for t in FEED_TABLES}
-    ports = job.tables.port_codes
-    batches = {t: feeds[t].agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0] for t in FEED_TABLES}
-    rules = str(ports.agg(F.count("*"), F.sum(F.xxhash64(*ports.columns).cast("decimal(38,0)"))).first())
-    marker = f"{job.lake.root}/stream/_SILVER"
-    known = json.loads(job.lake._read_text(marker) or "{}")
-    if known.get("ports") != rules:
-        silver = silver_frame(SimpleNamespace(**feeds, port_codes=ports))
-    elif known["batches"] == batches:
-        return job.spark.read.parquet(known["path"])
-    else:
-        fresh = {t: feeds[t].where(F.col("batch_id") > known["batches"][t]) for t in FEED_TABLES}
-        touched = job.spark.read.parquet(job.lake.write(_touched(feeds, fresh), "stream/touched"))
-        own = {t: feeds[t].join(touched, "container_id", "left_semi") for t in ("terminal_events", "lease_contracts")}
-        pings = feeds["ais_pings"].join(own["terminal_events"].select("imo_number"), "imo_number", "left_semi")
-        again = silver_frame(SimpleNamespace(**own, ais_pings=pings, port_codes=ports))
-        silver = job.spark.read.parquet(known["path"]).join(touched, "container_id", "left_anti").unionByName(again)
-    path = job.lake.write(silver, "stream/silver")
-    job.lake._write_text(marker, json.dumps({"path": path, "batches": batches, "ports": rules}))
-    return job.spark.read.parquet(path)
-
-
-def _refreshed(job: Job, as_of: datetime, run: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+        _land(job, book, table, groups)
+    ports, facts = job.tables.port_codes, book.facts
+    rules = fingerprint(ports)
+    containers, vessels = set(facts.get("new container_id", [])), facts.get("new imo_number", [])
+    if facts.get("ports") != rules:
+        containers, vessels = set(book.parts("terminal_events")), book.parts("ais_pings")
+    elif vessels and book.read_parts("aboard", vessels) is not None:
+        new = book.read_parts("ais_pings", vessels).select("imo_number").distinct()
+        containers |= set(_values(book.read_parts("aboard", vessels).join(new, "imo_number", "left_semi"), "of"))
+    of = lambda table, parts: _typed(job, table, book.read_parts(table, parts))
+    if vessels:
+        first = clean.first_ping_per_vessel(clean.clean_ais(of("ais_pings", vessels), ports))
+        book.write_parts(_grouped(first, book, groups, "imo_number"), "positions", "group")
+    if containers:
+        parts = sorted(containers)
+        latest = clean.latest_event(clean.dedup_events(of("terminal_events", parts), ports, carried=()))
+        pings = book.read_parts("positions")  # one row a vessel
+        if pings is None:
+            pings = clean.first_ping_per_vessel(clean.clean_ais(of("ais_pings", []), ports))
+        silver = merge_silver(join_vessel_position(latest, pings), clean.clean_contracts(of("lease_contracts", parts), ports))
+        for part in parts:
+            book.tables.pop(f"silver/{part}", None)
+        book.write_parts(_grouped(silver, book, groups), "silver", "group")
+    if containers or vessels:
+        book.commit(**{"new container_id": [], "new imo_number": [], "ports": rules, "rewritten": sorted(containers)})
+    silver = book.read_parts("silver")
+    return silver if silver is not None else silver_frame(SimpleNamespace(**{t: of(t, []) for t in FEED_TABLES}, port_codes=ports)), book
+
+
+def _typed(job: Job, table: str, rows: DataFrame | None) -> DataFrame:
+    return rows if rows is not None else job.spark.createDataFrame([], SCHEMAS[table])
+
+
+def _grouped(rows: DataFrame, book: Book, groups: int, key: str = "container_id") -> DataFrame:
+    """Add the group of each row's key. The first run on a book sets the number of groups."""
+    return rows.withColumn("group", F.pmod(F.xxhash64(key), F.lit(book.facts.setdefault("groups", groups))))
+
+
+def _values(rows: DataFrame, column: str) -> list[str]:
+    """The different values of a column of groups."""
+    return sorted(str(r[0]) for r in rows.select(column).distinct().collect())
+
+
+def _refreshed(job: Job, as_of: datetime, run: int, groups: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Gold, case ledger and alert state after all files that have arrived; also writes the run's history.
 
     Ledger and alerts start from the state before the run, not from an earlier batch of it, so a container
     that is due in several batches counts once, and one that a later file clears was never due.
     """
     t, lake, read = job.tables, job.lake, job.spark.read.parquet
-    gold = read(lake.write(gold_frame(t, as_of, run, _current_silver(job)), "stream/gold/containers"))
+    silver, book = _current_silver(job, groups)
+    gold = _current_gold(job, book, silver, as_of, run)
     snaps = history.append_snapshots(gold, as_of, run)
     lake.append_partitions(snaps.withColumn("run_id", F.col("run")), "stream/history", ("run_id",))
     ticked = voyage.tick_snapshot(voyage.tick(t.voyage_state, t.port_codes, as_of))
@@ -185,14 +212,30 @@ def _refreshed(job: Job, as_of: datetime, run: int) -> tuple[DataFrame, DataFram
             read(lake.write(alerts.update_alert_state(cleared, routed, as_of), "stream/alert_state")))
 
 
-def incremental_refresh(spark: SparkSession, base_dir: str, as_of: datetime = AS_OF, run: int = RUN) -> DataFrame:
+def _current_gold(job: Job, book: Book, silver: DataFrame, as_of: datetime, run: int) -> DataFrame:
+    """Score Silver. At a time that was scored before, only the groups whose Silver or voyage state has changed are scored again."""
+    source = [as_of.isoformat(), run, fingerprint(job.tables.voyage_state), book.facts.get("ports")]
+    parts = book.parts("silver")
+    if book.facts.get("scored") == source:
+        parts = [p for p in parts if book.tables[f"silver/{p}"] != book.facts["scored silver"].get(p)]
+    if parts:
+        gold = gold_frame(job.tables, as_of, run, book.read_parts("silver", parts))
+        for part in parts:
+            book.tables.pop(f"gold/{part}", None)
+        book.write_parts(_grouped(gold, book, GROUPS), "gold", "group")
+        book.commit(**{"scored": source, "scored silver": {p: book.tables[f"silver/{p}"] for p in book.parts("silver")}})
+    gold = book.read_parts("gold")
+    return gold if gold is not None else gold_frame(job.tables, as_of, run, silver)
+
+
+def incremental_refresh(spark: SparkSession, base_dir: str, as_of: datetime = AS_OF, run: int = RUN, groups: int = GROUPS) -> DataFrame:
     """Take in new feed files and bring Gold, history, case ledger and alert state up to date; returns Gold."""
-    gold, _, _ = _refreshed(Job(spark, base_dir), as_of, run)
+    gold, _, _ = _refreshed(Job(spark, base_dir), as_of, run, groups)
     return gold.select(*GOLD_COLUMNS).orderBy(*priority_order())
 
 
-def incremental_case_state(spark: SparkSession, base_dir: str, as_of: datetime = AS_OF, run: int = RUN) -> DataFrame:
+def incremental_case_state(spark: SparkSession, base_dir: str, as_of: datetime = AS_OF, run: int = RUN, groups: int = GROUPS) -> DataFrame:
     """Take in new feed files; returns each container's case and alert state side by side."""
-    _, ledger, alerted = _refreshed(Job(spark, base_dir), as_of, run)
+    _, ledger, alerted = _refreshed(Job(spark, base_dir), as_of, run, groups)
     cases = ledger.select("container_id", "status", "lifecycle_stage", "penalty_accrued_usd", "first_seen", "completed_at")
     return cases.join(alerted, "container_id", "full_outer")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quaysight.operators import quality, vessels
 from quaysight.plans import alerts, history, model, publish, reports, scoring, state
 from quaysight.plans.common import Job
+from quaysight.sources.book import Book
 from quaysight.streaming import jobs
 
 HOUR = timedelta(hours=1)
@@ -119,6 +120,25 @@ def test_new_files_bring_every_table_up_to_date(spark, own_copy):
     _same(got.where("status is not null").select(*cases.columns), cases)
 
 
+def test_a_new_file_rewrites_only_groups_that_it_touches(spark, own_copy):
+    def changed(table, row):
+        before = Book(Job(spark, own_copy).lake, "refresh").tables
+        row.write.mode("append").parquet(f"{own_copy}/{table}.parquet")
+        _same(jobs.incremental_refresh(spark, own_copy), scoring.container_risk(spark, own_copy))
+        after = Book(Job(spark, own_copy).lake, "refresh").tables
+        return {t for t in after if after[t] != before.get(t)}
+
+    contracts = spark.read.parquet(f"{own_copy}/lease_contracts.parquet")
+    jobs.incremental_refresh(spark, own_copy)
+    box = scoring.container_risk(spark, own_copy).first()["container_id"]
+    new = contracts.where(F.col("container_id") == box).limit(1).withColumns({"ingest_seq": F.lit(10**9), "per_diem_rate": F.lit(77).cast("decimal(18,2)")})
+    group = new.select(F.pmod(F.xxhash64("container_id"), F.lit(jobs.GROUPS))).first()[0]
+    assert changed("lease_contracts", new) == {f"{t}/{group}" for t in ("lease_contracts", "silver", "gold")}
+    pings = spark.read.parquet(f"{own_copy}/ais_pings.parquet").where("imo_number > 0").limit(1)
+    unknown = pings.withColumns({"ingest_seq": F.lit(10**9), "imo_number": F.lit(1).cast("long")})  # carries no container
+    assert {t.split("/")[0] for t in changed("ais_pings", unknown)} == {"ais_pings", "positions"}
+
+
 def test_rescoring_replaces_only_its_runs(spark, own_copy):
     publish.warehouse_publish(spark, own_copy)
     first = publish.rescore_history(spark, own_copy).collect()
