@@ -97,38 +97,43 @@ def check_relationships(models: dict[str, DataFrame], lanes: DataFrame, checks=R
     return _union(rows)
 
 
-def test_summary(models: dict[str, DataFrame], lanes: DataFrame) -> DataFrame:
-    """The 20 mart tests with their failing-row counts; passing tests report 0."""
-    specs = [
-        ("stg", "container_id", "not_null"), ("stg", "container_id", "unique"),
-        ("stg", "trade_lane", "not_null"), ("stg", "trade_lane", "relationships"),
-        ("stg", "lease_type", "not_null"), ("stg", "lease_type", "accepted_values"),
-        ("stg", "action_status", "not_null"), ("stg", "action_status", "accepted_values"),
-        ("stg", "per_diem_rate_usd", "not_null"), ("stg", "run_ts", "not_null"),
-        ("lane", "trade_lane", "not_null"), ("lane", "trade_lane", "unique"), ("lane", "trade_lane", "relationships"),
-        ("lane", "container_count", "not_null"), ("lane", "pct_critical", "not_null"),
-        ("status", "container_id", "not_null"), ("status", "container_id", "unique"),
-        ("status", "trade_lane", "relationships"),
-        ("status", "action_status", "not_null"), ("status", "action_status", "accepted_values"),
-    ]
-    accepted = {(m, c): vals for m, c, vals in ACCEPTED_CHECKS}
-    lane_codes = list(config.LANE_CODES)
-    rows = []
-    for model, column, check in specs:
-        col = F.col(column)
-        df = models[model]
-        if check == "not_null":
-            n = df.agg(F.count_if(col.isNull()).cast("long").alias("failing_rows"))
-        elif check == "unique":
-            n = (df.where(col.isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("c")).where(F.col("c") > 1)
-                 .agg(F.coalesce(F.sum("c"), F.lit(0)).cast("long").alias("failing_rows")))
-        elif check == "accepted_values":
-            n = df.agg(F.count_if(col.isNotNull() & ~col.isin(*accepted[(model, column)])).cast("long").alias("failing_rows"))
-        else:
-            n = df.agg(F.count_if(col.isNotNull() & ~col.isin(*lane_codes)).cast("long").alias("failing_rows"))
-        rows.append(n.select(F.lit(model).alias("model"), F.lit(column).alias("column_name"),
-                             F.lit(check).alias("check_name"), "failing_rows"))
-    return _union(rows)
+#: The tests of the written marts, in report order.
+MART_TESTS = (
+    ("stg", "container_id", "not_null"), ("stg", "container_id", "unique"),
+    ("stg", "trade_lane", "not_null"), ("stg", "trade_lane", "relationships"),
+    ("stg", "lease_type", "not_null"), ("stg", "lease_type", "accepted_values"),
+    ("stg", "action_status", "not_null"), ("stg", "action_status", "accepted_values"),
+    ("stg", "per_diem_rate_usd", "not_null"), ("stg", "run_ts", "not_null"),
+    ("lane", "trade_lane", "not_null"), ("lane", "trade_lane", "unique"), ("lane", "trade_lane", "relationships"),
+    ("lane", "container_count", "not_null"), ("lane", "pct_critical", "not_null"),
+    ("status", "container_id", "not_null"), ("status", "container_id", "unique"),
+    ("status", "trade_lane", "relationships"),
+    ("status", "action_status", "not_null"), ("status", "action_status", "accepted_values"),
+)
+
+
+def mart_test_results(models: dict[str, DataFrame], tests=MART_TESTS) -> DataFrame:
+    """Failing rows of every test, 0 where it passes: one pass per table, and one more for each of its unique keys."""
+    accepted = {(m, c): vals for m, c, vals in ACCEPTED_CHECKS} | {(m, c): config.LANE_CODES for m, c in RELATIONSHIP_CHECKS}
+
+    def failing(model: str, column: str, check: str):
+        value = F.col(column)
+        return F.count_if(value.isNull() if check == "not_null" else ~value.isin(*accepted[model, column]))
+
+    def results(model: str, columns: DataFrame, of: list[tuple[str, str]]) -> DataFrame:
+        rows = [F.struct(F.lit(c).alias("column_name"), F.lit(k).alias("check_name"), F.col(f"{c} {k}").alias("failing_rows")) for c, k in of]
+        return columns.select(F.lit(model).alias("model"), F.inline(F.array(*rows)))
+
+    found = []
+    for model in dict.fromkeys(m for m, _, _ in tests):
+        own = [(c, k) for m, c, k in tests if m == model]
+        by_row = [(c, k) for c, k in own if k != "unique"]
+        found.append(results(model, models[model].agg(*(failing(model, c, k).alias(f"{c} {k}") for c, k in by_row)), by_row))
+        for column in (c for c, k in own if k == "unique"):
+            sizes = models[model].where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+            total = sizes.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias(f"{column} unique"))
+            found.append(results(model, total, [(column, "unique")]))
+    return _union(found)
 
 
 # ---------------------------------------------------------------- raw feed contract

@@ -79,12 +79,21 @@ def fleet_measures(spark: SparkSession, base_dir: str, as_of: datetime = AS_OF)
     return star.fleet_measures(gold_frame(Job(spark, base_dir).tables, as_of, RUN))
 
 
-def _publish(spark: SparkSession, df: DataFrame | None, namespace: str, name: str, location: str) -> tuple:
-    if df is None or df.limit(1).count() == 0:
+def _publish(job: Job, df: DataFrame | None, namespace: str, name: str) -> tuple:
+    """Write a new version of a named table, then point the name at it; an input without rows leaves the table as it is."""
+    if df is None:
         return (namespace, name, None, True)
-    obs = Observation(f"{namespace}_{name}")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("n"))
-    observed.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(f"{namespace}.{name}")
+    obs, table = Observation(f"{namespace}_{name}"), f"{namespace}.{name}"
+    path = job.lake.write(df.observe(obs, F.count(F.lit(1)).alias("n")), f"warehouse/{namespace}/{name}")
+    if not obs.get["n"]:
+        return (namespace, name, None, True)
+    written = job.spark.read.parquet(path)
+    if job.spark.catalog.tableExists(table) and job.spark.table(table).schema == written.schema:
+        job.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+    else:
+        job.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        job.spark.catalog.createTable(table, path=path, source="parquet")
+    job.spark.catalog.refreshTable(table)
     return (namespace, name, obs.get["n"], False)
 
 
@@ -144,33 +153,24 @@ def warehouse_publish(spark: SparkSession, base_dir: str, as_of: datetime = AS_O
     """Publish Bronze, Silver and Gold as named tables and append Gold to its partitioned history."""
     job = Job(spark, base_dir)
     t = job.tables
-    root = f"{job.lake.root}/warehouse"
     for ns in ("bronze", "silver", "gold"):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns}")
 
-    def source(name: str) -> DataFrame | None:
-        return getattr(t, name) if job.lake.path_exists(table_path(base_dir, name)) else None
-
-    gold = None
-    results = []
-    for _, table, _, target in FEEDS:
-        results.append(_publish(spark, source(table), "bronze", target, f"{root}/bronze/{target}"))
-    feeds_present = all(source(x) is not None for x in ("terminal_events", "ais_pings", "lease_contracts", "port_codes"))
-    silver = silver_frame(t).select(*SILVER_COLUMNS) if feeds_present else None
-    results.append(_publish(spark, silver, "silver", "merged_containers", f"{root}/silver/merged_containers"))
-    if feeds_present and source("voyage_state") is not None:
-        gold_path = job.lake.write(gold_frame(t, as_of, run), "gold/containers")
-        gold = spark.read.parquet(gold_path)
-    results.append(_publish(spark, gold, "gold", "containers", f"{root}/gold/containers"))
-    summary = marts.summary_document(gold, as_of, run) if gold is not None else None
-    results.append(_publish(spark, summary, "gold", "summary", f"{root}/gold/summary"))
-    snapshot = None
-    if source("api_payloads") is not None and source("port_reports") is not None:
+    def present(*names: str) -> bool:
+        return all(job.lake.path_exists(table_path(base_dir, name)) for name in names)
+
+    results = [_publish(job, getattr(t, table) if present(table) else None, "bronze", target) for _, table, _, target in FEEDS]
+    feeds_present = present("terminal_events", "ais_pings", "lease_contracts", "port_codes")
+    results.append(_publish(job, silver_frame(t).select(*SILVER_COLUMNS) if feeds_present else None, "silver", "merged_containers"))
+    gold = summary = snapshot = None
+    if feeds_present and present("voyage_state"):
+        silver = job.lake.read("warehouse/silver/merged_containers")
+        gold = spark.read.parquet(job.lake.write(gold_frame(t, as_of, run, silver), "gold/containers"))
+        summary = marts.summary_document(gold, as_of, run)
+    if present("api_payloads", "port_reports"):
         snapshot = market.market_snapshot(t.api_payloads, t.port_reports, t.port_codes, as_of)
-    results.append(_publish(spark, snapshot, "gold", "market", f"{root}/gold/market"))
+    results += [_publish(job, gold, "gold", "containers"), _publish(job, summary, "gold", "summary"), _publish(job, snapshot, "gold", "market")]
     if gold is not None:
         keep_in_history(spark, _of_run(gold, as_of, run), [(as_of, run)], as_of)
-        results.append(("gold", "containers_history", gold.count(), False))
-    else:
-        results.append(("gold", "containers_history", None, True))
+    results.append(("gold", "containers_history", gold.count() if gold is not None else None, gold is None))
     return spark.createDataFrame(results, "namespace STRING, table_name STRING, rows BIGINT, skipped BOOLEAN")

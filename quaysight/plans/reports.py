@@ -159,7 +159,7 @@ def mart_build(spark: SparkSession, base_dir: str, as_of: datetime = AS_OF, run:
     lane_path = job.lake.write(marts.lane_performance(stg), "marts/lane_performance")
     status_path = job.lake.write(stg.select(*marts.TRIAGE_COLUMNS), "marts/container_status")
     models = {"stg": stg, "lane": spark.read.parquet(lane_path), "status": spark.read.parquet(status_path)}
-    return quality.test_summary(models, quality.lane_dimension(spark))
+    return quality.mart_test_results(models)
 
 
 # ---------------------------------------------------------------- run audit
