@@ -3,7 +3,7 @@
 from decimal import Decimal
 
 from quaysight.operators import quality
-from quaysight.plans import publish
+from quaysight.plans import publish, reports, scoring, state
 
 
 def test_failing_rows_are_counted_per_test(spark):
@@ -35,3 +35,14 @@ def test_published_tables_keep_their_rows_when_an_input_is_empty(spark, own_copy
     assert {t for t, r in second.items() if r.skipped} == {"bronze.ais_feed", "gold.market"}
     assert spark.table("bronze.ais_feed").count() == first["bronze.ais_feed"].rows
     assert spark.table("silver.merged_containers").where("vessel_name is not null").count() == 0
+
+
+def test_manifest_and_stages_count_what_the_run_wrote(spark, own_copy):
+    gold = scoring.container_risk(spark, own_copy)
+    manifest = reports.run_manifest(spark, own_copy).first()
+    status = {r.action_status: r["count"] for r in gold.groupBy("action_status").count().collect()}
+    assert (manifest.gold_rows, manifest.critical, manifest.warning, manifest.safe) == (gold.count(), status["Critical"], status["Warning"], status["Safe"])
+    assert manifest.inputs == ["ais_pings", "lease_contracts", "port_codes", "terminal_events", "voyage_state"] and manifest.duration_s >= 0
+    tick = state.fleet_state_tick(spark, own_copy).where("lifecycle_stage <> 'COMPLETE'")
+    stages = {r.lifecycle_stage: r.containers for r in state.stage_distribution(spark, own_copy).collect()}
+    assert stages == {r.lifecycle_stage: r["count"] for r in tick.groupBy("lifecycle_stage").count().collect()}

@@ -23,15 +23,12 @@ def _ports(spark):
         "code STRING, label STRING, surplus BOOLEAN, lat DOUBLE, lon DOUBLE, avg_wait_h DOUBLE, aliases ARRAY<STRING>")
 
 
-def test_standardize_port_examples(spark):
-    cases = {"CNSHA": "CNSHA", "cnsha": "CNSHA", "Shanghai": "CNSHA", "Shanghi": "CNSHA", "Rotterdam": "NLRTM",
-             "Rotter-dam": "NLRTM", "RTM": "NLRTM", "Hamburg": "DEHAM", "Hambg": "DEHAM", "DE-HAM": "DEHAM",
-             "": "UNKNOWN", "XXXXXX": "XXXXXX", "  rtm\t": "NLRTM", "   ": "", "Shang Hai": "SHANG HAI",
-             " hamburg": "DEHAM"}
-    df = spark.createDataFrame([(k,) for k in cases] + [(None,)], "raw STRING")
-    got = {r["raw"]: r["code"] for r in standardize_ports(df, _ports(spark), {"raw": "code"}).collect()}
-    assert got.pop(None) == "UNKNOWN"
-    assert got == cases
+def test_port_texts_are_matched_by_code_then_alias(spark):
+    ports = spark.createDataFrame([("KRPUS", ["pusan", "south harbour"]), ("INPAV", ["krpus", "mumbai"]), ("VNSGN", ["saigon"])], "code string, aliases array<string>")
+    expected = {"krPus": "KRPUS", "\tSaigon ": "VNSGN", "SOUTH HARBOUR": "KRPUS", "south  harbour": "SOUTH  HARBOUR",
+                "Mumbai Port": "MUMBAI PORT", "sãigon": "SÃIGON", "": "UNKNOWN", " \n ": "", None: "UNKNOWN"}
+    raw = spark.createDataFrame([(t,) for t in expected], "raw string")
+    assert {r.raw: r.code for r in standardize_ports(raw, ports, {"raw": "code"}).collect()} == expected
 
 
 def test_iso_timestamps(spark):
