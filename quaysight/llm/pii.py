@@ -6,12 +6,16 @@ words within NEAR words of each entity are measured over the whole corpus: with
 documents holding a term in which it stands near the entity, knowing the term leaves -log2 p bits
 of doubt about the entity (its information content less the pointwise mutual information of both).
 A term that leaves REMOVE_BITS at most is removed, one that leaves GENERALISE_BITS at most is
-replaced by its general kind. Only terms seen near the entity in MIN_TEXTS different texts count, so
-exact copies of one text prove nothing, while a signature that many texts share does.
+replaced by its general kind. What addresses of one mail domain or numbers of one network have in common
+is protected in the same way as a single value.
+
+A few observations prove little, so p is shrunk by n / (n + DOUBT) for n different texts: a term seen in one
+text, however often that text is copied, always leaves more than GENERALISE_BITS.
 """
 
 from __future__ import annotations
 
+import bisect
 import re
 from collections.abc import Iterator
 
@@ -24,7 +28,7 @@ from quaysight.llm.store import landed, small
 
 KINDS = ("email", "ip", "card", "phone")
 NEAR = 5
-MIN_TEXTS = 3
+DOUBT = 1.2
 REMOVE_BITS = 0.5
 GENERALISE_BITS = 1.0
 SPANS = "ARRAY<STRUCT<kind: STRING, start: INT, `end`: INT>>"
@@ -68,17 +72,26 @@ def _luhn(digits: str) -> bool:
 
 
 def _near(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple[str, list[re.Match]]]:
-    """Each entity's value with the words around it that belong to no entity."""
+    """Each entity with the words around it that belong to no found value."""
     parts, last = [], 0
     for start, _, end in spans:
         if end > last:
             parts += [text[last:start], " " * (end - max(start, last))]
             last = end
-    plain = "".join(parts) + text[last:]
-    reach = 30 * NEAR
-    for start, _, end in spans:
-        before = list(_WORD.finditer(plain, max(0, start - reach), start))[-NEAR:]
-        yield text[start:end], before + list(_WORD.finditer(plain, end, end + reach))[:NEAR]
+    words = list(_WORD.finditer("".join(parts) + text[last:])) if spans else []
+    starts = [m.start() for m in words]
+    for start, kind, end in spans:
+        before, after = bisect.bisect_left(starts, start), bisect.bisect_left(starts, end)
+        near = words[max(0, before - NEAR):before] + words[after:after + NEAR]
+        for entity in _entities(text[start:end], kind):
+            yield entity, near
+
+
+def _entities(value: str, kind: int) -> list[str]:
+    """What a found value gives away: itself, and the mail domain or network that it belongs to."""
+    if KINDS[kind] == "email":
+        return [value, value[value.rindex("@"):]]
+    return [value, value.rsplit(".", 2)[0] + "."] if KINDS[kind] == "ip" else [value]
 
 
 def _entity_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,12 +115,12 @@ def telling_terms(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.xxhash64("text").alias("text_key"), "text")
     near = landed(texts.mapInArrow(_entity_terms, "text_key BIGINT, entity STRING, term STRING"), "near-entities")
     often = (near.groupBy("entity", "term", "text_key").agg(F.count("*").alias("texts"))
-             .groupBy("entity", "term").agg(F.sum("texts").alias("texts"), F.count("*").alias("different"))
-             .where(F.col("different") >= MIN_TEXTS))
+             .groupBy("entity", "term").agg(F.sum("texts").alias("texts"), F.count("*").alias("different")).where("different > 1"))
     often = landed(often, "entity-terms")
     words = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("term"))
     everywhere = words.groupBy("term").agg(F.count("*").alias("all_texts"))  # summed before the join, so it meets each term once
-    bits = F.greatest(F.lit(0.0), F.log2(F.col("all_texts") / F.col("texts")))
+    share = F.least(F.lit(1.0), F.col("texts") / F.col("all_texts")) * F.col("different") / (F.col("different") + DOUBT)
+    bits = -F.log2(share)
     telling = often.join(everywhere, "term").withColumn("bits", bits).where(F.col("bits") <= GENERALISE_BITS)
     return (near.select("text_key", "entity", "term").distinct().join(telling.select("entity", "term", "bits"), ["entity", "term"])
             .groupBy("text_key").agg(F.collect_list(F.struct("entity", "term", "bits")).alias("terms")))

@@ -2,8 +2,8 @@
 
 The judgement is a logistic regression on hashed words, word pairs and character n-grams, fitted on
 labelled texts and calibrated on labelled texts kept out of the fit. Texts are scored in Arrow
-batches against fixed thresholds. Training reads a bounded sample (TRAIN_ROWS rows of TRAIN_CHARS
-characters each, drawn by a hash of doc_id); every text is measured and scored whole.
+batches against fixed thresholds. Training reads TRAIN_ROWS labelled texts at most, whole, drawn by a hash of
+doc_id; every text is measured and scored whole.
 """
 
 from __future__ import annotations
@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from quaysight.llm.store import text_batches
 from quaysight.llm.words import Texts, blocks, mix, split_words, texts_of, windows
 
-TRAIN_ROWS = 4_000
-TRAIN_CHARS = 4_000
+TRAIN_ROWS = 3_000
 BINS = 1 << 16
 KEEP_AT = 0.5
 MIN_WORDS = 50
@@ -100,7 +99,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Judge:
     """
     chosen = (labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAIN_ROWS))
-    rows = (docs.where("text is not null").select("doc_id", F.substring("text", 1, TRAIN_CHARS).alias("text"))
+    rows = (docs.where("text is not null").select("doc_id", "text")
             .join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id")).toArrow())
     good = rows.column("quality").to_numpy().astype(np.float64)
     if not 0 < good.sum() < len(good):

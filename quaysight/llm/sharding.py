@@ -25,9 +25,19 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 42) -> DataFra
     """Add shard (0 to shards - 1) and slot (the row's place in its shard, gapless from 0).
 
     Shard sizes differ by one row at most. All columns are kept and nothing about them matters: nulls,
-    repeated rows and long texts are dealt like any others; an empty table gives no rows. The result
-    reads the written shards, each a folder of its own; rows lie in their files by slot.
+    repeated rows and long texts are dealt like any others; an empty table gives no rows. Where the table has a
+    column of such a name already, the new one gets an underscore more (`shard_`). The result reads the written
+    shards, each a folder of its own; rows lie in their files by slot.
     """
+    taken = {c.lower() for c in rows.columns}
+
+    def free(name: str) -> str:
+        return name if name not in taken else free(name + "_")
+
+    own, inner = rows.columns, [f"column_{i}" for i in range(len(rows.columns))]
+    if taken & {"shard", "slot", "_key", "_part", "_place", "_slice", "_row", "_ends", "_n", "_first", "_shift"}:
+        done = shuffle_into_shards(rows.toDF(*inner), shards, seed)
+        return done.toDF(*own, free("shard"), free("slot"))
     row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))  # place in the partition
     random = lambda step: F.xxhash64(F.lit(seed), F.lit(step), "_key")
     numbered = (rows.withColumn("_key", F.monotonically_increasing_id()).sortWithinPartitions(random("local"), "_key")

@@ -7,8 +7,9 @@ one toxic text from making all of its words toxic.) The field then learns weight
 beginnings and the change between plain and toxic tokens from these labels. A text's score combines
 its tokens' forward-backward marginals in a small calibrated logistic model.
 
-The sample for training is bounded (TRAIN_ROWS rows, TRAIN_CHARS characters each) and is drawn by a
-hash of doc_id; every text is scored whole. Scores depend on the text alone.
+Training reads TRAIN_ROWS labelled texts at most, whole, drawn by a hash of doc_id. All of their toxic chains
+and PLAIN_CHAINS of the others, also drawn at random, fit the field. Every text is scored whole, and its score
+depends on the text alone.
 """
 
 from __future__ import annotations
@@ -24,9 +25,9 @@ from pyspark.sql import functions as F
 from quaysight.llm.store import text_batches
 from quaysight.llm.words import PUNCTUATION, Texts, blocks, code_points, hash_ranges, mix, split_words, texts_of
 
-TRAIN_ROWS = 4_000
-TRAIN_CHARS = 10_000
+TRAIN_ROWS = 3_000
 CHAIN = 64  # tokens of one chain; longer texts are several chains
+MARGIN = 16  # tokens before and after a chain that are read for context; farther ones don't change a marginal
 BINS = 1 << 18
 BEGINNINGS = (4, 5, 6)  # bytes of a word that stand for its stem
 MIN_SURROUNDINGS = 4
@@ -52,7 +53,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Field:
     """
     chosen = (labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAIN_ROWS))
-    rows = (docs.where("text is not null").select("doc_id", F.substring("text", 1, TRAIN_CHARS).alias("text"))
+    rows = (docs.where("text is not null").select("doc_id", "text")
             .join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").toArrow())
     toxic = rows.column("toxic").to_numpy().astype(np.int64)
     texts = texts_of(rows.column("text"))
@@ -209,13 +210,16 @@ def _marginals(field: Field, features: np.ndarray, first: np.ndarray) -> np.ndar
     n = features.shape[1]
     emission = field.weights[(features % np.uint64(BINS)).astype(np.int64)].sum(0)
     start, length = _chains(first)
+    text = np.searchsorted(first, start, "right") - 1
+    begin, end = np.maximum(start - MARGIN, first[text]), np.minimum(start + length + MARGIN, first[text + 1])
     out = np.zeros(n)
     for k in range(0, len(start), 4096):
-        s, l = start[k:k + 4096], length[k:k + 4096]
-        index = s[:, None] + np.arange(l.max())
+        b, l = begin[k:k + 4096], (end - begin)[k:k + 4096]
+        index = b[:, None] + np.arange(l.max())
         inside = np.arange(l.max())[None] < l[:, None]
         marginal, _ = _forward_backward(np.where(inside, emission[np.minimum(index, n - 1)], 0), l, field.change)
-        out[index[inside]] = marginal[inside]
+        own = (index >= start[k:k + 4096, None]) & (index < (start + length)[k:k + 4096, None])
+        out[index[own]] = marginal[own]
     return out
 
 

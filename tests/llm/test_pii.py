@@ -66,3 +66,16 @@ def test_terms_of_a_shared_signature(spark):
         text = rows[i][1]
         assert [(s.kind, text[s.start:s.end]) for s in found[i]] == [("term", "Quillon"), ("email", "ann@example.com")]
     assert all(len(found[100 + i]) == 1 for i in range(5))
+
+
+def test_near_words_are_found_however_far_and_few_observations_count_less(spark):
+    r = random.Random(3)
+    fill = lambda: " ".join(f"w{r.randrange(10**6)}" for _ in range(8))
+    rows = [(i, f"{fill()} Quillon{' ' * 200}ann@example.com {'x' * 400} {fill()}") for i in range(4)]
+    rows += [(10 + i, f"{fill()} Brandek please p{i}@corp.example {fill()}") for i in range(4)]  # one domain, four addresses
+    rows += [(20 + i, f"{fill()} please {fill()}") for i in range(20)]
+    rows += [(50, f"{fill()} Solitar zoe@single.example {fill()}")]
+    found = {x.doc_id: [(s.kind, x.text[s.start:s.end]) for s in x.spans] for x in pii.find_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(("term", "Quillon") in found[i] and ("term", "x" * 400) in found[i] for i in range(4))
+    assert all(found[10 + i] == [("term", "Brandek"), ("email", f"p{i}@corp.example")] for i in range(4))
+    assert all(not found[20 + i] for i in range(20)) and found[50] == [("email", "zoe@single.example")]

@@ -50,3 +50,11 @@ def test_shards_hold_whole_documents(spark, tmp_path):
     rows = {r.doc_id: r for r in got.collect()}
     assert {i: r.size for i, r in rows.items()} == {i: len((t or "").encode()) + 1 for i, t in enumerate(texts)}
     assert {i: r.text_crc32 for i, r in rows.items()} == {i: None if t is None else zlib.crc32(t.encode()) for i, t in enumerate(texts)}
+
+
+def test_any_column_name_is_kept(spark):
+    rows = spark.range(50).selectExpr("id AS shard", "id * 2 AS slot", "id * 3 AS _key", "id * 4 AS _part", "'x' AS Shard_")
+    got = sharding.shuffle_into_shards(rows, 4)
+    assert got.columns == [*rows.columns, "shard__", "slot_"]
+    assert sorted(tuple(r)[:5] for r in got.collect()) == sorted(map(tuple, rows.collect()))
+    assert got.groupBy("shard__").count().where("count between 12 and 13").count() == 4
