@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from quaysight.operators import eta_model
 from quaysight.plans import model, scoring
 from quaysight.streaming import jobs
 
@@ -44,3 +45,13 @@ def test_model_beats_mean_predictor(spark, data_root):
     rows = {r["predictor"]: r for r in model.weekly_eta_training(spark, base, rounds=30).collect()}
     assert rows["model"]["mae"] < 0.5 * rows["mean"]["mae"]
     assert rows["model"]["rmse"] < rows["mean"]["rmse"]
+
+
+def test_same_voyages_give_the_same_model_however_they_are_stored(spark, data_root):
+    voyages = spark.read.parquet(os.path.join(data_root, "sf0.01", "completed_voyages.parquet"))
+    trees = []
+    for stored in (voyages, voyages.repartition(7, "trade_lane", "scheduled_departure")):
+        holdout = eta_model.time_holdout(stored).repartition(5)
+        assert eta_model.training_rows(stored, holdout).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+        trees.append(eta_model.fit(stored, holdout, 3).stages[-1].toDebugString.split("\n", 1)[1])
+    assert trees[0] == trees[1]
