@@ -36,9 +36,12 @@ class Book:
         return self.lake.spark.read.parquet(path)
 
     def write_parts(self, rows: DataFrame, table: str, by: str, add: bool = False) -> None:
-        """The same for each value of the column `by`, which becomes a part of the table; other parts stay."""
+        """The same for each value of the column `by`, which becomes a part of the table; other parts stay.
+
+        Rows of one value go to one task while they are few, and are split among tasks when they are many.
+        """
         path = f"{self.folder}/{table}/{uuid.uuid4().hex}"
-        rows.repartition(by).write.partitionBy(by).parquet(path)
+        rows.hint("rebalance", by).write.partitionBy(by).parquet(path)
         for name in self.lake.names(path):
             if "=" in name:
                 part = f"{table}/{name.split('=')[1]}"
