@@ -61,7 +61,7 @@ def escalation_watch(go_on):
             new = in_order((int(us), int(run), None if pandas.isna(dtl) else float(dtl), None if pandas.isna(status) else status)
                            for frame in rows for us, run, dtl, status in zip(frame["us"], frame["run"], frame["dtl"], frame["status"]))
             latest, replaced = self.latest.get(), []
-            if not self.unsettled.exists():
+            if latest is None or not self.unsettled.exists():
                 self.settle_after(new[0])
             self.unsettled.appendList(new)
             if latest is None or in_order([tuple(latest[:4]), new[0]])[0] != new[0]:
@@ -71,7 +71,8 @@ def escalation_watch(go_on):
                 replaced = [(None, None, None, None, None, start[0] + 1 if start else -(1 << 62))]
                 alerts, walk = go_on(start and tuple(start), in_order(tuple(r) for r in self.unsettled.get()))
             self.latest.update(walk)
-            yield self.out(key, replaced + [(*a, None) for a in alerts])
+            if replaced or alerts:  # most containers have nothing to tell, and a frame costs more than their walk
+                yield self.out(key, replaced + [(*a, None) for a in alerts])
 
         def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
             until = timerValues.getCurrentWatermarkInMs() * 1000
@@ -85,7 +86,7 @@ def escalation_watch(go_on):
                     self.unsettled.put(rest)
             if rest:
                 self.settle_after(rest[0])
-            yield self.out(key, [])
+            return iter(())
 
         def settle_after(self, row: tuple) -> None:
             self.handle.registerTimer(row[0] // 1000 + 86_400_000)  # once a day at most

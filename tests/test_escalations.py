@@ -4,14 +4,16 @@ import os
 import uuid
 from datetime import timedelta
 from itertools import groupby
+from unittest.mock import MagicMock
 
+import pandas
 import pytest
 from pyspark.sql import functions as F
 
 from quaysight.plans.common import Job
 from quaysight.session import storage_root
 from quaysight.sources.tables import SCHEMAS
-from quaysight.streaming.escalations import RAISED, stream_escalations
+from quaysight.streaming.escalations import RAISED, episode_rules, escalation_watch, stream_escalations
 
 COLUMNS = ("container_id", "ts", "run", "dtl", "status")
 
@@ -65,3 +67,12 @@ def test_settled_snapshots_leave_the_state_and_new_files_touch_their_containers_
     assert {r.container_id for r in raised.where("batch_id > 1 and alert_us is not null").collect()} == {"A"}
     state = spark.read.format("statestore").option("stateVarName", "unsettled").load(f"{Job(spark, folder).lake.root}/stream/_checkpoints/escalations")
     assert 0 < state.count() < len(known)
+
+
+def test_only_containers_with_alerts_give_output():
+    watch, handle = escalation_watch(episode_rules(14, 7, 48)), MagicMock()
+    handle.getValueState.return_value.get.return_value = None
+    watch.init(handle)
+    rows = lambda dtl: pandas.DataFrame({"us": [1, 2], "run": [1, 2], "dtl": dtl, "status": [None, None]})
+    assert list(watch.handleInputRows(("A",), iter([rows([3.0, 2.0])]), None)) == []
+    assert [len(f) for f in watch.handleInputRows(("B",), iter([rows([3.0, -20.0])]), None)] == [1]
