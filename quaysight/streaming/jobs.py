@@ -109,7 +109,7 @@ def stream_latest_event(spark: SparkSession, base_dir: str, lateness: str = "7 d
     def merge(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= book.facts.get("batch", -1):
             return
-        current = book.read_parts("events", _values(_grouped(batch, book, groups), "group"))
+        current = book.read_parts("events", _values(_grouped(batch, book, groups), "group")) if book.parts("events") else None
         book.write_parts(_grouped(_merge_latest(current, batch), book, groups), "events", "group")
         book.commit(batch=batch_id)
 

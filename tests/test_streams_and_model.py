@@ -21,6 +21,13 @@ def test_stream_dedup_and_latest_equal_batch(spark, data_root):
     _same(jobs.stream_dedup_events(spark, base), scoring.dedup_events(spark, base))
 
 
+def test_first_batch_looks_for_no_earlier_groups(spark, own_copy, monkeypatch):
+    searched = []
+    monkeypatch.setattr(jobs, "_values", lambda rows, column: searched.append(column) or [])
+    _same(jobs.stream_latest_event(spark, own_copy), scoring.latest_event(spark, own_copy))
+    assert not searched
+
+
 def test_incremental_refresh_equals_gold(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
     _same(jobs.incremental_refresh(spark, base), scoring.container_risk(spark, base))
