@@ -174,6 +174,16 @@ def test_dedup_buckets_and_latest_fields(spark):
     assert latest["event_ts"] == datetime(2026, 8, 1, 0, 5, 1)
 
 
+def test_dedup_keeps_the_same_message_in_any_order(spark):
+    # made up: two messages that share time and number but name different ports
+    rows = [(1, "ABCU1234567", "Gate-In", "2026-08-01T00:01:00Z", port, 9000001, None, None, None) for port in ("NLRTM", "DEHAM")]
+    schema = ("ingest_seq BIGINT, container_id STRING, event_type STRING, event_time STRING, port_id STRING, imo_number BIGINT, "
+              "trade_lane STRING, port_congestion DOUBLE, terminal_code STRING")
+    for order in (rows, rows[::-1]):
+        kept = clean.dedup_events(spark.createDataFrame(order, schema).coalesce(1), _ports(spark)).collect()
+        assert [(r["container_id"], r["event_type"], r["port_locode"]) for r in kept] == [("ABCU1234567", "Gate-In", "DEHAM")]
+
+
 def test_first_ping_without_position_removes_group(spark):
     pings = spark.createDataFrame(
         [(1, 9000001, "2026-08-20", None, 1.0), (2, 9000001, "2026-08-20", 5.0, 1.0), (3, 9000002, "2026-08-20", 5.0, 1.0)],
