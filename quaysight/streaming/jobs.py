@@ -122,6 +122,7 @@ def stream_latest_event(spark: SparkSession, base_dir: str, lateness: str = "7 d
 
 # ---------------------------------------------------------------- incremental refresh
 FEED_TABLES = ("terminal_events", "ais_pings", "lease_contracts")
+TASK_MESSAGES = 50_000  # that one task sorts, so its memory stays the same as the feed grows
 
 
 def _land(job: Job, book: Book, table: str, groups: int) -> None:
@@ -165,7 +166,7 @@ def _current_silver(job: Job, groups: int) -> tuple[DataFrame, Book]:
         book.write_parts(_grouped(first, book, groups, "imo_number"), "positions", "group")
     if containers:
         parts = sorted(containers)
-        latest = clean.latest_event(clean.dedup_events(of("terminal_events", parts), ports, carried=()))
+        latest = _latest_events(of("terminal_events", parts), ports)
         pings = book.read_parts("positions")  # one row a vessel
         if pings is None:
             pings = clean.first_ping_per_vessel(clean.clean_ais(of("ais_pings", []), ports))
@@ -179,6 +180,22 @@ def _current_silver(job: Job, groups: int) -> tuple[DataFrame, Book]:
     return silver if silver is not None else silver_frame(SimpleNamespace(**{t: of(t, []) for t in FEED_TABLES}, port_codes=ports)), book
 
 
+def _latest_events(events: DataFrame, ports: DataFrame) -> DataFrame:
+    """The latest event of each container, from messages that are shuffled once, by container.
+
+    A container with more messages than one task should take would hold that task up. Its messages are deduplicated
+    wherever they fall, and each task reduces them before they meet.
+    """
+    def latest(rows: DataFrame) -> DataFrame:
+        return clean.latest_event(clean.dedup_events(rows, ports, carried=()))
+
+    sent = events.where("container_id is not null")
+    many = F.when(F.col("count") > TASK_MESSAGES, F.col("container_id"))
+    found = sent.groupBy("container_id").count().agg(F.sum("count").alias("rows"), F.collect_list(many).alias("busy")).first()
+    busy, tasks = F.col("container_id").isin(found["busy"]), 1 + (found["rows"] or 0) // TASK_MESSAGES
+    return latest(sent.where(~busy).repartition(tasks, "container_id")).unionByName(latest(sent.where(busy)))
+
+
 def _typed(job: Job, table: str, rows: DataFrame | None) -> DataFrame:
     return rows if rows is not None else job.spark.createDataFrame([], SCHEMAS[table])
 

@@ -4,8 +4,10 @@ import os
 
 from pyspark.sql import functions as F
 
-from quaysight.operators import eta_model
+from quaysight.operators import clean, eta_model
 from quaysight.plans import model, scoring
+from quaysight.plans.common import Job
+from quaysight.sources.tables import SCHEMAS
 from quaysight.streaming import jobs
 
 
@@ -33,6 +35,26 @@ def test_incremental_refresh_equals_gold(spark, data_root):
     _same(jobs.incremental_refresh(spark, base), scoring.container_risk(spark, base))
 
 
+def test_messages_are_shuffled_once_except_those_of_a_busy_container(spark, data_root, monkeypatch):
+    monkeypatch.setattr(jobs, "TASK_MESSAGES", 1000)
+    ports = Job(spark, os.path.join(data_root, "sf0.001")).tables.port_codes
+    # made-up messages; some lack a container, time, port or vessel, and every tenth comes twice
+    made = [(i, None if i % 97 == 0 else f"BOX{i % 300}", "Loaded" if i % 2 else "Discharged",
+             None if i % 89 == 0 else f"2026-08-0{1 + i % 7}T00:{i % 60:02}:00Z", None if i % 5 else "CNSHA", i % 3) for i in range(3000)]
+    busy = [(10_000 + i, "BUSY", "Loaded", f"2026-08-09T{i % 24:02}:{i % 60:02}:00Z", "NLRTM" if i == 7 else None, None) for i in range(1500)]
+
+    def shuffles(rows):
+        rows = spark.createDataFrame(rows + rows[::10], "ingest_seq long, container_id string, event_type string, event_time string, port_id string, imo_number long")
+        events = spark.createDataFrame([], SCHEMAS["terminal_events"]).unionByName(rows, allowMissingColumns=True)
+        latest = jobs._latest_events(events, ports)
+        _same(latest, clean.latest_event(clean.dedup_events(events, ports, carried=())))
+        return latest._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(container_id")
+
+    assert shuffles(made) == 1
+    assert shuffles(made + busy) == 3  # the busy container's messages are reduced by each task before they meet
+    shuffles([])  # an empty feed works too
+
+
 def test_time_holdout_is_ordered(spark, data_root):
     base = os.path.join(data_root, "sf0.01")
     split = model.time_holdout(spark, base)
