hourly_fleet_run: read the kept history fewer times in each run

Symptom: Each hourly run read its whole history of snapshots about seven times to apply retention, though usually one day loses rows.
Evidence: Check with on sf0.1, three runs: 3,982,047 rows read in 141 scans, 76 MB shuffled, 36 CPU seconds.
Fix: One pass counts the rows of each day before and after retention, only days that lose rows are read again, and the manifest takes the number of kept rows from that count.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2077 -> 2144 s, shuffle 9.51 -> 8.32 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 4.19 GB, longest task 17 -> 23 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 11705 -> 8795 s, shuffle 60.03 -> 52.89 GB, spill 0.00 -> 0.00 GB, read 29.82 -> 24.83 GB, longest task 79 -> 36 s, peak JVM execution memory of a task 893 -> 893 MB; with hot keys, at 1 GB of input CPU 2659 -> 2140 s, shuffle 9.37 -> 8.22 GB, spill 0.00 -> 0.00 GB, read 4.97 -> 4.22 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 374 -> 374 MB.

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaysight.config import SETTINGS
@@ -68,6 +68,15 @@ def within_cuts(rows: DataFrame, cuts: DataFrame) -> DataFrame:
         joined.where(at == cut).withColumn("n", F.row_number().over(equal)).where(F.col("n") <= F.col("cut.equal")).select(*rows.columns))
 
 
+def retained_by_day(rows: DataFrame, cuts: DataFrame, in_time: Column) -> tuple[dict[str, int], dict[str, int]]:
+    """How many rows each day has, and how many of them are in time and kept by `within_cuts`."""
+    newer = F.col("cut").isNull() | (F.struct("run", "ts") > F.struct("cut.run", "cut.ts"))
+    days = rows.join(cuts, "container_id", "left").groupBy(F.to_date("ts").alias("day")).agg(
+        F.count("*").alias("rows"), F.count_if(in_time & newer).alias("newer")).collect()
+    equal = {r["day"]: r["equal"] for r in cuts.groupBy(F.to_date("cut.ts").alias("day")).agg(F.sum("cut.equal").alias("equal")).collect()}
+    return {str(r["day"]): r["rows"] for r in days}, {str(r["day"]): r["newer"] + equal.get(r["day"], 0) for r in days}
+
+
 SNAPSHOT_FIELDS = ("ts", "run", "stage", "dtl", "status", "burn", "pct")
 
 

@@ -38,10 +38,11 @@ def _retained_with_counts(job: Job, rows: DataFrame, as_of: datetime, appended:
     return kept.select(*HISTORY_COLUMNS)
 
 
-def retain_days(book: Book, as_of: datetime) -> int:
-    """Apply retention to a history kept by date and return how many rows went.
+def retain_days(book: Book, as_of: datetime) -> tuple[int, int]:
+    """Apply retention to a history kept by date; returns how many rows went and how many stay.
 
-    Whole days before the limit are left out unread. Of the others, only days that lose rows are written again.
+    Whole days before the limit are left out unread. The others are counted in one pass, and only days that lose rows
+    are read and written again.
     """
     rules = config.SETTINGS.history
     since = as_of - timedelta(days=rules.retention_days)
@@ -51,19 +52,18 @@ def retain_days(book: Book, as_of: datetime) -> int:
         del book.tables[f"{SNAPSHOTS}/{day}"]
     rows = book.read_parts(SNAPSHOTS)
     if rows is None:
-        return gone
-    recent = rows.where(F.col("ts") >= as_of_literal(since))
+        return gone, 0
+    in_time = F.col("ts") >= as_of_literal(since)
     storage_root(rows.sparkSession)
-    kept = history.within_cuts(recent, history.retention_cuts(recent, rules.max_snapshots).checkpoint(eager=True))
-    per_day = lambda df: {str(r["day"]): r["count"] for r in df.groupBy(F.to_date("ts").alias("day")).count().collect()}
-    before, after = per_day(rows), per_day(kept)
-    changed = [d for d in before if after.get(d, 0) < before[d]]
+    cuts = history.retention_cuts(rows.where(in_time), rules.max_snapshots).checkpoint(eager=True)
+    before, after = history.retained_by_day(rows, cuts, in_time)
+    changed = [d for d in before if after[d] < before[d]]
     if changed:
-        again = kept.withColumn("snap_date", F.to_date("ts")).where(F.col("snap_date").cast("string").isin(changed))
+        again = history.within_cuts(book.read_parts(SNAPSHOTS, changed).where(in_time), cuts)
         for day in changed:
             del book.tables[f"{SNAPSHOTS}/{day}"]
-        book.write_parts(again, SNAPSHOTS, "snap_date")
-    return gone + sum(before.values()) - sum(after.values())
+        book.write_parts(again.withColumn("snap_date", F.to_date("ts")), SNAPSHOTS, "snap_date")
+    return gone + sum(before.values()) - sum(after.values()), sum(after.values())
 
 
 def add_snapshots(book: Book, rows: DataFrame) -> None:
@@ -81,7 +81,7 @@ def retain_history(spark: SparkSession, base_dir: str, as_of: datetime = AS_OF)
     if book.facts.get("source") != source or book.facts["as_of"] > as_of.isoformat():
         book.tables = {}
         add_snapshots(book, job.tables.container_history)
-    pruned = retain_days(book, as_of)
+    pruned, _ = retain_days(book, as_of)
     book.commit(source=source, as_of=as_of.isoformat())
     kept = book.read_parts(SNAPSHOTS)
     kept = kept if kept is not None else job.tables.container_history.limit(0)

@@ -68,9 +68,9 @@ def _score(job: Job, book: Book, silver: DataFrame, at: datetime) -> None:
         counts, F.count(F.lit(1)).alias("gold_rows"), *(F.count_if(status == s).alias(s.lower()) for s in ("Critical", "Warning", "Safe"))), "gold")
     book.write(marts.summary_document(gold, at, run), "summary")
     add_snapshots(book, history.append_snapshots(gold, at, run))
-    retain_days(book, at)
+    _, kept = retain_days(book, at)
     cases = ticked.agg(F.count_if(~F.col("_closed_now")).alias("active_cases"), F.count_if("_closed_now").alias("closed_cases")).first()
-    book.commit(scored=at.isoformat(), run=run, counts=counts.get | cases.asDict() | {"history_rows": book.read_parts(SNAPSHOTS).count()})
+    book.commit(scored=at.isoformat(), run=run, counts=counts.get | cases.asDict() | {"history_rows": kept})
 
 
 def _alert(job: Job, book: Book, at: datetime) -> None:

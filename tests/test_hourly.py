@@ -107,3 +107,23 @@ def test_retention_writes_only_days_that_lose_rows(spark):
     edge = f"{history.SNAPSHOTS}/{(later - timedelta(days=30)).date()}"
     assert set(before) > set(after) and {d for d in after if after[d] != before[d]} == {edge}
     assert key(history.retain_history(spark, folder, at)) == key(snapshots.retain_history(rows, at))
+
+
+def test_retention_reads_only_days_again_that_lose_rows(spark, monkeypatch):
+    at = datetime(2026, 3, 31, 12, tzinfo=timezone.utc)
+    made = [(c, at - timedelta(hours=h), 10_000 - h) for h in range(0, 24 * 33, 6) for c in ("A", None)]
+    made += [("B", at - timedelta(days=10), 9_000)] * 800  # more than are kept of a container, all equal
+    rows = spark.createDataFrame([], SCHEMAS["container_history"]).unionByName(
+        spark.createDataFrame(made, "container_id string, ts timestamp, run int"), allowMissingColumns=True)
+    folder = f"{storage_root(spark)}/retention-{uuid.uuid4().hex}"
+    rows.write.parquet(f"{folder}/container_history.parquet")
+    again, within_cuts = [], snapshots.within_cuts
+
+    def read(rows, cuts):
+        again.append({f.split("snap_date=")[1][:10] for f in rows.inputFiles()})
+        return within_cuts(rows, cuts)
+    monkeypatch.setattr(snapshots, "within_cuts", read)
+    assert _rows(history.retain_history(spark, folder, at)) == _rows(snapshots.retain_history(rows, at))
+    assert again == [{str((at - timedelta(days=d)).date()) for d in (10, 30)}]
+    book = Book(Job(spark, folder).lake, "retained")
+    assert history.retain_days(book, at) == (0, book.read_parts(history.SNAPSHOTS).count())
