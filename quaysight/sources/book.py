@@ -35,17 +35,18 @@ class Book:
         self.tables[table] = [*self.tables.get(table, []), path] if add else [path]
         return self.lake.spark.read.parquet(path)
 
-    def write_parts(self, rows: DataFrame, table: str, by: str, add: bool = False) -> None:
-        """The same for each value of the column `by`, which becomes a part of the table; other parts stay.
+    def write_parts(self, rows: DataFrame, table: str, by: str, add: bool = False) -> list[str]:
+        """The same for each value of the column `by`, which becomes a part of the table; other parts stay. Returns the parts written.
 
         Rows of one value go to one task while they are few, and are split among tasks when they are many.
         """
         path = f"{self.folder}/{table}/{uuid.uuid4().hex}"
         rows.hint("rebalance", by).write.partitionBy(by).parquet(path)
-        for name in self.lake.names(path):
-            if "=" in name:
-                part = f"{table}/{name.split('=')[1]}"
-                self.tables[part] = [*self.tables.get(part, []), f"{path}/{name}"] if add else [f"{path}/{name}"]
+        written = [name.split("=")[1] for name in self.lake.names(path) if "=" in name]
+        for value in written:
+            part, folder = f"{table}/{value}", f"{path}/{by}={value}"
+            self.tables[part] = [*self.tables.get(part, []), folder] if add else [folder]
+        return written
 
     def read(self, table: str) -> DataFrame | None:
         """The rows of a table, or None if there is none."""

@@ -132,12 +132,8 @@ def _land(job: Job, book: Book, table: str, groups: int) -> None:
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= book.facts.get(table, -1):
             return
-        rows = _grouped(batch, book, groups, key)
-        book.write_parts(rows, table, "group", add=True)
-        if table == "terminal_events":  # which containers a vessel carries, found by vessel
-            aboard = rows.where("imo_number is not null").select("imo_number", F.col("group").alias("of")).distinct()
-            book.write_parts(_grouped(aboard, book, groups, "imo_number"), "aboard", "group", add=True)
-        waiting = set(book.facts.get(f"new {key}", [])) | set(_values(rows, "group"))
+        written = book.write_parts(_grouped(batch, book, groups, key), table, "group", add=True)
+        waiting = set(book.facts.get(f"new {key}", [])) | set(written)
         book.commit(**{table: batch_id, f"new {key}": sorted(waiting)})
 
     run_available(new_files(job.spark, job.base_dir, table).writeStream.foreachBatch(write), f"{job.lake.root}/stream/_checkpoints/bronze_{table}")
@@ -146,8 +142,8 @@ def _land(job: Job, book: Book, table: str, groups: int) -> None:
 def _current_silver(job: Job, groups: int) -> tuple[DataFrame, Book]:
     """Land new feed files, then clean and join again only the groups of containers that they touch.
 
-    A group has the containers whose ids have the same hash. New pings touch the groups that their vessels were ever
-    reported for. What is touched is committed with the files, so a run that stops is made up for by the next one.
+    A group has the containers whose ids have the same hash. New pings touch the groups whose containers are
+    on their vessels by Silver. What is touched is committed with the files, so a run that stops is made up for by the next one.
     """
     book = Book(job.lake, "refresh")
     for table in FEED_TABLES:
@@ -157,9 +153,9 @@ def _current_silver(job: Job, groups: int) -> tuple[DataFrame, Book]:
     containers, vessels = set(facts.get("new container_id", [])), facts.get("new imo_number", [])
     if facts.get("ports") != rules:
         containers, vessels = set(book.parts("terminal_events")), book.parts("ais_pings")
-    elif vessels and book.read_parts("aboard", vessels) is not None:
+    elif vessels and book.parts("silver"):
         new = book.read_parts("ais_pings", vessels).select("imo_number").distinct()
-        containers |= set(_values(book.read_parts("aboard", vessels).join(new, "imo_number", "left_semi"), "of"))
+        containers |= set(_values(_grouped(book.read_parts("silver").join(new, "imo_number", "left_semi"), book, groups), "group"))
     of = lambda table, parts: _typed(job, table, book.read_parts(table, parts))
     if vessels:
         first = clean.first_ping_per_vessel(clean.clean_ais(of("ais_pings", vessels), ports))

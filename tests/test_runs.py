@@ -137,6 +137,19 @@ def test_a_new_file_rewrites_only_groups_that_it_touches(spark, own_copy):
     pings = spark.read.parquet(f"{own_copy}/ais_pings.parquet").where("imo_number > 0").limit(1)
     unknown = pings.withColumns({"ingest_seq": F.lit(10**9), "imo_number": F.lit(1).cast("long")})  # carries no container
     assert {t.split("/")[0] for t in changed("ais_pings", unknown)} == {"ais_pings", "positions"}
+    ship = scoring.container_risk(spark, own_copy).where("vessel_name is not null").first()["imo_number"]
+    aboard = scoring.container_risk(spark, own_copy).where(F.col("imo_number") == ship)
+    first = spark.read.parquet(f"{own_copy}/ais_pings.parquet").where((F.col("imo_number") == ship) & F.expr("current_lat + current_lon is not null")).limit(1)
+    renamed = first.withColumns({"ingest_seq": F.lit(-1).cast("long"), "vessel_name": F.lit("RENAMED")}).localCheckpoint()
+    groups = {str(r[0]) for r in aboard.select(F.pmod(F.xxhash64("container_id"), F.lit(jobs.GROUPS))).collect()}
+    assert {t.split("/")[1] for t in changed("ais_pings", renamed) if t.startswith("silver")} == groups
+
+
+def test_new_files_are_landed_without_reading_them_again(spark, own_copy, monkeypatch):
+    searched = []
+    monkeypatch.setattr(jobs, "_values", lambda rows, column: searched.append(column) or [])
+    _same(jobs.incremental_refresh(spark, own_copy), scoring.container_risk(spark, own_copy))
+    assert not searched
 
 
 def test_rescoring_replaces_only_its_runs(spark, own_copy):
